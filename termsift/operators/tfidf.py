@@ -69,14 +69,15 @@ def inverted_index(
 
     ``postings`` holds one struct of ``element`` columns per document whose
     weight is positive, in no set order; a term whose weight vanishes keeps a
-    row with an empty array. A term with more than ``block_postings`` postings
+    row with an empty array. Elements are sorted so the stored index is
+    deterministic. A term with more than ``block_postings`` postings
     is split over several rows by a hash of the row id, so no single row or
     task has to hold an unbounded list.
     """
     blocks = F.greatest(F.lit(1), F.ceil(F.col("df") / F.lit(block_postings)))
     keyed = postings.withColumn("_block", F.pmod(F.xxhash64("row_id"), blocks))
     entry = F.when(positive_weight(n, F.col("df"), kind), F.struct(*element))
-    return keyed.groupBy("term", "df", "_block").agg(F.collect_list(entry).alias("postings")).drop("_block")
+    return keyed.groupBy("term", "df", "_block").agg(F.sort_array(F.collect_list(entry)).alias("postings")).drop("_block")
 
 
 def flatten_index(index: DataFrame) -> DataFrame:
