@@ -26,24 +26,29 @@ keyed AS (
 )"""
 
 
-def tokens_cte(text: str = "text") -> str:
-    """CTEs ``toks`` (all tokens), ``kept`` (stop-free tokens with positions), ``tf``, ``dfs``, ``nn``."""
+def tokens_cte(text: str = "text", docs: str = "docs", prefix: str = "") -> str:
+    """CTEs ``toks`` (all tokens), ``kept`` (stop-free tokens with positions), ``tf``, ``dfs``, ``nn``.
+
+    ``docs`` names a relation with ``row_id`` and the ``text`` column; ``prefix``
+    is put before every CTE name so that two corpora can be tokenized side by side.
+    """
+    p = prefix
     return rf"""
-toks AS (
+{p}toks AS (
   SELECT row_id, regexp_extract_all(lower(regexp_replace(regexp_replace(coalesce({text}, ''),
            'İ', 'i' || chr(775), 'g'), '(\p{{L}})Σ($|\P{{L}})', '\1ς\2', 'g')), '[\p{{L}}0-9]+') AS tokens
-  FROM docs
+  FROM {docs}
 ),
-raw AS (
-  SELECT row_id, unnest(tokens) AS term, unnest(range(len(tokens))) AS raw_pos FROM toks
+{p}raw AS (
+  SELECT row_id, unnest(tokens) AS term, unnest(range(len(tokens))) AS raw_pos FROM {p}toks
 ),
-kept AS (
+{p}kept AS (
   SELECT row_id, term, row_number() OVER (PARTITION BY row_id ORDER BY raw_pos) - 1 AS pos
-  FROM raw WHERE term NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
+  FROM {p}raw WHERE term NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
 ),
-tf AS (SELECT row_id, term, count(*) AS tf, CAST(min(pos) AS INTEGER) AS first_pos FROM kept GROUP BY row_id, term),
-dfs AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
-nn AS (SELECT count(*) AS n FROM docs)"""
+{p}tf AS (SELECT row_id, term, count(*) AS tf, CAST(min(pos) AS INTEGER) AS first_pos FROM {p}kept GROUP BY row_id, term),
+{p}dfs AS (SELECT term, count(*) AS df FROM {p}tf GROUP BY term),
+{p}nn AS (SELECT count(*) AS n FROM {docs})"""
 
 
 POSTINGS_CTE = r"""
