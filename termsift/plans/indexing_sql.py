@@ -140,12 +140,17 @@ def top_sql(scores: str, k: int) -> str:
   ) WHERE rank <= {k}"""
 
 
-SELECTION = BASE + "," + SCORES_CTE + f""",
-top_compat AS ({top_sql("scores_compat", 200)}),
-top_textbook AS ({top_sql("scores_textbook", 200)}),
+def selection_sql(docs_cte: str = DOCS_CTE, k: int = 200) -> str:
+    """All CTEs from documents to both selections, over any ``docs`` relation."""
+    return with_ctes(docs_cte, tokens_cte(), POSTINGS_CTE) + "," + SCORES_CTE + f""",
+top_compat AS ({top_sql("scores_compat", k)}),
+top_textbook AS ({top_sql("scores_textbook", k)}),
 dict_compat AS (SELECT DISTINCT term FROM top_compat),
 dict_textbook AS (SELECT DISTINCT term FROM top_textbook)"""
 
+
+SELECTION = selection_sql()
+
 TERM_CATEGORY_COUNTS = SELECTION + "\nSELECT category, term, a FROM tcc"
 CATEGORY_VOCABULARY_SIZES = SELECTION + "\nSELECT category, v FROM vsize"
 CATEGORY_DOCUMENT_COUNTS = "SELECT category, count(*) AS n_c FROM reviews GROUP BY category"
