@@ -32,3 +32,39 @@ def without_words(tokens: Column | str, words: list[str]) -> Column:
     if not words:
         return tokens
     return F.filter(tokens, lambda t: ~t.isin(words))
+
+
+def term_stats(tokens: Column | str) -> Column:
+    """``array<struct<term, tf, first_pos>>``: each distinct token of the row with its count
+    and 0-based first position; null for an empty array.
+
+    The tokens are paired with their positions and sorted, so equal terms
+    form runs in first-position order; every run start yields one element.
+    Each intermediate array is bound to a lambda variable through a
+    one-element ``transform``, so it is computed once per row rather than
+    once per element access. The work stays inside the row: counting terms
+    needs no shuffle.
+    """
+    tokens = F.col(tokens) if isinstance(tokens, str) else tokens
+    pairs = F.array_sort(F.transform(tokens, lambda t, i: F.struct(t.alias("term"), i.alias("pos"))))
+
+    def per_sorted(srt: Column) -> Column:
+        n = F.size(srt)
+        starts = F.filter(
+            F.sequence(F.lit(0), n - 1),
+            lambda i: (i == 0) | (srt[i]["term"] != srt[F.greatest(i - 1, F.lit(0))]["term"]),
+        )
+
+        def per_starts(st: Column) -> Column:
+            return F.transform(
+                st,
+                lambda s, j: F.struct(
+                    srt[s]["term"].alias("term"),
+                    (F.coalesce(F.try_element_at(st, j + 2), n) - s).cast("long").alias("tf"),
+                    srt[s]["pos"].alias("first_pos"),
+                ),
+            )
+
+        return F.transform(F.array(starts), per_starts)[0]
+
+    return F.when(F.size(tokens) > 0, F.transform(F.array(pairs), per_sorted)[0])

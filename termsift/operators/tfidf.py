@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termsift.functions.text import term_stats
 from termsift.functions.weights import IDF_FLOOR, idf, positive_weight
 
 # Postings of one term are stored in blocks of about this many elements, so no
@@ -27,14 +28,14 @@ def corpus_size(docs: DataFrame) -> int:
 def term_frequencies(docs: DataFrame, carry: Sequence[str] = ("doc_key", "category"), tokens: str = "tokens") -> DataFrame:
     """One row per document and distinct term: ``tf`` and 0-based ``first_pos``.
 
-    All tokens of a document are in one partition, so the partial aggregate
-    before the shuffle already yields one row per (document, term).
+    Counting happens inside each document's row (see
+    :func:`termsift.functions.text.term_stats`), so this step adds no shuffle
+    however the input is split. The outer unnest keeps Spark from inferring a
+    non-empty-array filter, which it would push below the tokenizer and so
+    tokenize every text twice.
     """
-    exploded = docs.select("row_id", *carry, F.posexplode(tokens).alias("pos", "term"))
-    return exploded.groupBy("row_id", *carry, "term").agg(
-        F.count(F.lit(1)).alias("tf"),
-        F.min("pos").cast("int").alias("first_pos"),
-    )
+    stats = docs.select("row_id", *carry, F.inline_outer(term_stats(F.col(tokens))))
+    return stats.where(F.col("term").isNotNull())
 
 
 def document_frequencies(tf: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     sketches instead of (category, term) pairs.
     """
     corpus = review_corpus(spark, data_dir)
-    tokens = corpus.docs.select("category", F.explode("tokens").alias("term"))
+    tokens = corpus.docs.select("category", F.explode_outer("tokens").alias("term")).where(F.col("term").isNotNull())
     estimates = tokens.groupBy("category").agg(F.approx_count_distinct("term", rsd).cast("double").alias("terms_estimate"))
     categories = corpus.docs.select("category").distinct()
     return categories.join(estimates, "category", "left").select(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from termsift.functions.chi2 import CELLS_COMPAT, CELLS_TEXTBOOK
@@ -34,9 +35,23 @@ class Corpus:
     n: int
     carry: tuple[str, ...] = ("doc_key", "category")
     idf_kind: str = IDF_FLOOR
+    _tf: DataFrame | None = field(default=None, repr=False)
 
     def tf(self) -> DataFrame:
-        return tfidf.term_frequencies(self.docs, self.carry)
+        """Term frequencies, cached (memory, then local disk) on first use.
+
+        Document frequencies and postings both read them, so tokenizing runs
+        once. Spark's cache is matched by plan, so another job over the same
+        corpus finds it too; :meth:`release` drops it.
+        """
+        if self._tf is None:
+            self._tf = tfidf.term_frequencies(self.docs, self.carry).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._tf
+
+    def release(self) -> None:
+        if self._tf is not None:
+            self._tf.unpersist()
+            self._tf = None
 
     def df(self) -> DataFrame:
         return tfidf.document_frequencies(self.tf())

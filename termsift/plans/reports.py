@@ -10,6 +10,7 @@ from termsift.operators import selection
 from termsift.operators.sampling import stratified_sample
 from termsift.plans.corpus import DEFAULT_K, Corpus, corpus_from_reviews, review_corpus, stop_words
 from termsift.plans.indexing import KEY_COLUMNS
+from termsift.session import materialize
 from termsift.sources.reviews import read_reviews
 from termsift.sources.stoplist import inline_words
 from termsift.functions.keys import full_doc_key
@@ -79,7 +80,8 @@ def stop_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = document_tokens(review_documents(read_reviews(spark, data_dir)), None)
     inline = inline_words(words)
     if inline is not None:
-        hits = docs.select("row_id", F.explode(F.filter("tokens", lambda t: t.isin(inline))).alias("word"))
+        hits = docs.select("row_id", F.explode_outer(F.filter("tokens", lambda t: t.isin(inline))).alias("word"))
+        hits = hits.where(F.col("word").isNotNull())
     else:
         hits = docs.select("row_id", F.explode("tokens").alias("word")).join(words, "word", "left_semi")
     per_doc = hits.groupBy("word", "row_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -111,9 +113,11 @@ def compat_textbook_overlap(spark: SparkSession, data_dir: str, k: int = DEFAULT
         F.count(F.when(F.col("_c").isNotNull() & F.col("_t").isNotNull(), 1)).alias("both"),
     )
     negative = compat_scores.groupBy("category").agg(F.count(F.when(F.col("chi2") < 0, 1)).alias("negative"))
-    return both.join(negative, "category", "left").select(
+    result = materialize(both.join(negative, "category", "left").select(
         "category", "compat", "textbook", "both", F.coalesce("negative", F.lit(0)).cast("bigint").alias("negative")
-    )
+    ), "selection-overlap")
+    postings.unpersist()
+    return result
 
 
 def best_ranks(scores: DataFrame, k_max: int) -> DataFrame:
@@ -138,7 +142,9 @@ def k_sweep_dictionary_sizes(spark: SparkSession, data_dir: str, ks: tuple[int,
             F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"k{k}").alias("terms")) for k in ks])).alias("_s"),
         ).select("variant", "_s.k", "_s.terms")
         out = stacked if out is None else out.unionByName(stacked)
-    return out
+    result = materialize(out, "k-sweep")
+    postings.unpersist()
+    return result
 
 
 def choose_k_for_dictionary_size(spark: SparkSession, data_dir: str, target: int = TARGET_DICTIONARY_SIZE) -> DataFrame:
@@ -164,6 +170,8 @@ def choose_k_for_dictionary_size(spark: SparkSession, data_dir: str, target: int
             break
         bound *= 2
     terms = best_ranks(scores, max(k, 1)).where(F.col("best") <= k).count() if k else 0
+    scores.unpersist()
+    postings.unpersist()
     return spark.createDataFrame([(int(k), int(terms))], "k int, terms bigint")
 
 
@@ -201,12 +209,15 @@ def dictionary_coverage(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
         return kept.select("row_id", "category").distinct().groupBy("category").agg(F.count(F.lit(1)).alias(name))
 
     sizes = selection.category_document_counts(corpus.docs)
-    return (
+    result = materialize(
         sizes.join(covered(CELLS_COMPAT, "covered_compat"), "category", "left")
         .join(covered(CELLS_TEXTBOOK, "covered_textbook"), "category", "left")
         .select(
             "category", F.col("n_c").alias("documents"),
             F.coalesce("covered_compat", F.lit(0)).cast("bigint").alias("covered_compat"),
             F.coalesce("covered_textbook", F.lit(0)).cast("bigint").alias("covered_textbook"),
-        )
+        ),
+        "dictionary-coverage",
     )
+    postings.unpersist()
+    return result

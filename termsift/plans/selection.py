@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termsift.functions.chi2 import CELLS_COMPAT, CELLS_TEXTBOOK
 from termsift.operators import selection, tfidf
 from termsift.plans.corpus import DEFAULT_K, review_corpus
-from termsift.session import new_work_dir
+from termsift.session import materialize, new_work_dir
 from termsift.sources.index_io import read_index, write_index
 from termsift.sources.reviews import read_reviews
 from termsift.sources.text_io import dictionary_lines, top_terms_lines, write_lines
@@ -56,7 +56,7 @@ def top_terms_compat(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) ->
 
 def select_top_terms(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, out: str | None = None) -> DataFrame:
     """Top ``k`` terms per category under the original score, also written as text lines."""
-    top = top_terms_compat(spark, data_dir, k)
+    top = materialize(top_terms_compat(spark, data_dir, k), "top-terms-rows")
     write_lines(top_terms_lines(top), out or new_work_dir(spark, "top-terms"))
     return top
 
@@ -68,7 +68,7 @@ def top_terms_textbook(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -
 
 def merge_dictionary(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, out: str | None = None) -> DataFrame:
     """Distinct terms of every category's top ``k`` (original score), also written as one text line."""
-    dictionary = selection.merge_dictionary(top_terms_compat(spark, data_dir, k))
+    dictionary = materialize(selection.merge_dictionary(top_terms_compat(spark, data_dir, k)), "dictionary-rows")
     write_lines(dictionary_lines(dictionary), out or new_work_dir(spark, "dictionary"))
     return dictionary
 

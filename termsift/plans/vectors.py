@@ -10,7 +10,7 @@ from termsift.functions.keys import full_doc_key
 from termsift.operators import selection
 from termsift.operators.vectors import document_vectors, empty_vector
 from termsift.plans.corpus import DEFAULT_K, Corpus, review_corpus
-from termsift.session import new_work_dir
+from termsift.session import materialize, new_work_dir
 from termsift.sources.tables import read_table
 from termsift.sources.text_io import vector_lines, write_lines
 
@@ -28,7 +28,7 @@ def _selected_postings(corpus: Corpus, postings: DataFrame, k: int) -> DataFrame
 
 def full_document_vectors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """``(doc_key, vector)`` per review row with a positive-weight term; lines written without the key."""
-    vectors = _vectors(review_corpus(spark, data_dir).postings()).select("doc_key", "vector")
+    vectors = materialize(_vectors(review_corpus(spark, data_dir).postings()).select("doc_key", "vector"), "full-vectors")
     write_lines(vector_lines(vectors), out or new_work_dir(spark, "full-vectors"))
     return vectors
 
@@ -37,18 +37,18 @@ def selected_document_vectors(spark: SparkSession, data_dir: str, k: int = DEFAU
     """``(doc_key, vector)`` restricted to the merged dictionary (original score, top ``k``)."""
     corpus = review_corpus(spark, data_dir)
     postings = corpus.postings().persist()
-    vectors = _vectors(_selected_postings(corpus, postings, k)).select("doc_key", "vector")
+    vectors = materialize(_vectors(_selected_postings(corpus, postings, k)).select("doc_key", "vector"), "selected-vectors")
+    postings.unpersist()
     write_lines(vector_lines(vectors), out or new_work_dir(spark, "selected-vectors"))
     return vectors
 
 
-def _lookup_vectors(corpus: Corpus, matched: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+def _lookup_vectors(corpus: Corpus, postings: DataFrame, matched: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     """Full and selected vectors of the ``matched`` documents, weighted over the whole corpus.
 
-    The postings are cached: the selection reads all of them and the lookup
-    reads those of the matched documents.
+    ``postings`` should be cached: the selection reads all of them and the
+    lookup reads those of the matched documents.
     """
-    postings = corpus.postings().persist()
     dictionary = corpus.dictionary(CELLS_COMPAT, k, postings=postings)
     mine = postings.join(matched.select("row_id").distinct(), "row_id", "left_semi")
     return _vectors(mine), _vectors(selection.select_postings(mine, dictionary))
@@ -83,8 +83,11 @@ def document_lookup(spark: SparkSession, data_dir: str, key: str | None = None,
     if key is None:
         key = most_shared_key(corpus)
     matched = corpus.docs.where(F.col("doc_key") == F.lit(key)).select("row_id", "doc_key")
-    full, chosen = _lookup_vectors(corpus, matched, k)
-    return _with_vectors(matched, full, chosen).select("doc_key", "full", "selected")
+    postings = corpus.postings().persist()
+    full, chosen = _lookup_vectors(corpus, postings, matched, k)
+    found = materialize(_with_vectors(matched, full, chosen).select("doc_key", "full", "selected"), "lookup")
+    postings.unpersist()
+    return found
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,13 +116,16 @@ def requested_vectors(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, un
     requests = _requests(spark, data_dir)
     keys = _full_keys(corpus)
     matched = keys.join(requests.select("doc_key").distinct(), "doc_key", "left_semi")
-    full, chosen = _lookup_vectors(corpus, matched, k)
+    postings = corpus.postings().persist()
+    full, chosen = _lookup_vectors(corpus, postings, matched, k)
     answered = _with_vectors(matched, full, chosen)
     unmatched = requests.join(keys, "doc_key", "left_anti")
     unmatched.write.mode("errorifexists").parquet(unmatched_out or new_work_dir(spark, "unmatched-requests"))
-    return requests.join(answered, "doc_key").select(
+    result = materialize(requests.join(answered, "doc_key").select(
         "request_id", "scope", F.when(F.col("scope") == "selected", F.col("selected")).otherwise(F.col("full")).alias("vector")
-    )
+    ), "requested-vectors")
+    postings.unpersist()
+    return result
 
 
 def hot_product_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,3 +45,15 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots, key)
     return df
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared work root and return it read back.
+
+    This cuts the lineage: a result that is both written somewhere else and
+    returned is computed once, and a lost executor costs a re-read rather
+    than a recomputation of the whole plan.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
