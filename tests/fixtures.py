@@ -13,10 +13,12 @@ import pyarrow.parquet as pq
 REVIEW_SCHEMA = pa.schema([
     ("reviewerID", pa.string()),
     ("asin", pa.string()),
+    ("reviewerName", pa.string()),
     ("reviewText", pa.string()),
     ("overall", pa.float64()),
     ("summary", pa.string()),
     ("unixReviewTime", pa.int64()),
+    ("reviewTime", pa.string()),
     ("category", pa.string()),
 ])
 
@@ -41,10 +43,12 @@ def write_reviews(folder: str, rows, stop_words=STOP_WORDS) -> str:
     for asin, time, reviewer, category, text in rows:
         columns["reviewerID"].append(reviewer)
         columns["asin"].append(asin)
+        columns["reviewerName"].append(None)
         columns["reviewText"].append(text)
         columns["overall"].append(5.0)
         columns["summary"].append(None)
         columns["unixReviewTime"].append(time)
+        columns["reviewTime"].append(None)
         columns["category"].append(category)
     pq.write_table(pa.table(columns, schema=REVIEW_SCHEMA), os.path.join(folder, "reviews.parquet"))
     pq.write_table(pa.table({"word": pa.array(stop_words, pa.string())}), os.path.join(folder, "stop_words.parquet"))
