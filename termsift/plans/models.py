@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.functions.chi2 import CELLS_TEXTBOOK
-from termsift.operators.features import tfidf_vectors, vocabulary_weights
+from termsift.operators.features import MAX_VOCABULARY, tfidf_vectors, vocabulary_weights
 from termsift.plans.corpus import DEFAULT_K, Corpus, corpus_from_reviews, review_corpus, stop_words
 from termsift.session import materialize, new_work_dir
 from termsift.sources.reviews import read_reviews
@@ -53,12 +53,15 @@ def _dictionary_features(train: Corpus, test: Corpus, k: int) -> tuple[DataFrame
 
 
 def _all_term_features(train: Corpus, test: Corpus, min_df: int = 2) -> tuple[DataFrame, DataFrame, list[str], list[float]]:
-    """Unit-length TF-IDF over every training term found in at least ``min_df`` training reviews.
+    """Unit-length TF-IDF over the training terms found in at least ``min_df`` training reviews
+    (at most ``MAX_VOCABULARY`` of them, the most frequent).
 
     Scaling each review to unit length, rather than each feature to unit
     variance, keeps thousands of rare terms from dominating the fit.
     """
-    terms = train.df().where((F.col("df") >= min_df) & (F.col("df") * 2 <= F.lit(train.n)))
+    eligible = train.df().where((F.col("df") >= min_df) & (F.col("df") * 2 <= F.lit(train.n)))
+    # Like CountVectorizer's vocabSize: the most frequent terms, chosen by a distributed top-N.
+    terms = eligible.orderBy(F.col("df").desc(), F.col("term")).limit(MAX_VOCABULARY)
     vocab, weights = vocabulary_weights(train.df(), terms, train.n)
     unit = Normalizer(inputCol="raw", outputCol="features")
 
