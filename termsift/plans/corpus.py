@@ -38,7 +38,7 @@ class Corpus:
     _tf: DataFrame | None = field(default=None, repr=False)
 
     def tf(self) -> DataFrame:
-        """Term frequencies, cached (memory, then local disk) on first use.
+        """Term frequencies, cached (memory, then local disk) and filled on first use.
 
         Document frequencies and postings both read them, so tokenizing runs
         once. Spark's cache is matched by plan, so another job over the same
@@ -46,6 +46,9 @@ class Corpus:
         """
         if self._tf is None:
             self._tf = tfidf.term_frequencies(self.docs, self.carry).persist(StorageLevel.MEMORY_AND_DISK)
+            # Fill the cache now: branches of one plan run concurrently and
+            # would otherwise each tokenize before the cache exists.
+            self._tf.count()
         return self._tf
 
     def release(self) -> None:
