@@ -81,14 +81,15 @@ def dictionary_textbook(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
 def filter_index(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, out: str | None = None) -> DataFrame:
     """The index restricted to dictionary terms (weights unchanged), written in the index layout.
 
-    The postings are cached because both the selection and the filter read them.
+    Both the selection and the filter start from the corpus's cached term
+    frequencies.
     """
     corpus = review_corpus(spark, data_dir)
-    postings = corpus.all_postings().persist()
+    postings = corpus.all_postings()
     positive = postings.where(F.col("tfidf") > 0)
     dictionary = selection.merge_dictionary(corpus.top_terms(CELLS_COMPAT, k, postings=positive))
     kept = selection.select_postings(postings, dictionary)
     path = out or new_work_dir(spark, "filtered-index")
     write_index(tfidf.inverted_index(kept, corpus.n), path)
-    postings.unpersist()
+    corpus.release()
     return read_index(spark, path)

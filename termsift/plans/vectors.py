@@ -28,7 +28,9 @@ def _selected_postings(corpus: Corpus, postings: DataFrame, k: int) -> DataFrame
 
 def full_document_vectors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """``(doc_key, vector)`` per review row with a positive-weight term; lines written without the key."""
-    vectors = materialize(_vectors(review_corpus(spark, data_dir).postings()).select("doc_key", "vector"), "full-vectors")
+    corpus = review_corpus(spark, data_dir)
+    vectors = materialize(_vectors(corpus.postings()).select("doc_key", "vector"), "full-vectors")
+    corpus.release()
     write_lines(vector_lines(vectors), out or new_work_dir(spark, "full-vectors"))
     return vectors
 
@@ -36,9 +38,9 @@ def full_document_vectors(spark: SparkSession, data_dir: str, out: str | None =
 def selected_document_vectors(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, out: str | None = None) -> DataFrame:
     """``(doc_key, vector)`` restricted to the merged dictionary (original score, top ``k``)."""
     corpus = review_corpus(spark, data_dir)
-    postings = corpus.postings().persist()
+    postings = corpus.postings()
     vectors = materialize(_vectors(_selected_postings(corpus, postings, k)).select("doc_key", "vector"), "selected-vectors")
-    postings.unpersist()
+    corpus.release()
     write_lines(vector_lines(vectors), out or new_work_dir(spark, "selected-vectors"))
     return vectors
 
@@ -46,8 +48,8 @@ def selected_document_vectors(spark: SparkSession, data_dir: str, k: int = DEFAU
 def _lookup_vectors(corpus: Corpus, postings: DataFrame, matched: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     """Full and selected vectors of the ``matched`` documents, weighted over the whole corpus.
 
-    ``postings`` should be cached: the selection reads all of them and the
-    lookup reads those of the matched documents.
+    The selection reads all postings and the lookup those of the matched
+    documents; both start from the corpus's cached term frequencies.
     """
     dictionary = corpus.dictionary(CELLS_COMPAT, k, postings=postings)
     mine = postings.join(matched.select("row_id").distinct(), "row_id", "left_semi")
@@ -83,10 +85,10 @@ def document_lookup(spark: SparkSession, data_dir: str, key: str | None = None,
     if key is None:
         key = most_shared_key(corpus)
     matched = corpus.docs.where(F.col("doc_key") == F.lit(key)).select("row_id", "doc_key")
-    postings = corpus.postings().persist()
+    postings = corpus.postings()
     full, chosen = _lookup_vectors(corpus, postings, matched, k)
     found = materialize(_with_vectors(matched, full, chosen).select("doc_key", "full", "selected"), "lookup")
-    postings.unpersist()
+    corpus.release()
     return found
 
 
@@ -116,7 +118,7 @@ def requested_vectors(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, un
     requests = _requests(spark, data_dir)
     keys = _full_keys(corpus)
     matched = keys.join(requests.select("doc_key").distinct(), "doc_key", "left_semi")
-    postings = corpus.postings().persist()
+    postings = corpus.postings()
     full, chosen = _lookup_vectors(corpus, postings, matched, k)
     answered = _with_vectors(matched, full, chosen)
     unmatched = requests.join(keys, "doc_key", "left_anti")
@@ -124,7 +126,7 @@ def requested_vectors(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, un
     result = materialize(requests.join(answered, "doc_key").select(
         "request_id", "scope", F.when(F.col("scope") == "selected", F.col("selected")).otherwise(F.col("full")).alias("vector")
     ), "requested-vectors")
-    postings.unpersist()
+    corpus.release()
     return result
 
 

@@ -1,4 +1,4 @@
-"""Models judged on held-out reviews (dated 2016 or later) of the sf0.01 tables."""
+"""Models scored on held-out reviews (dated 2016 or later) of the sf0.01 tables."""
 
 from __future__ import annotations
 
