@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termsift.functions.chi2 import CELLS_COMPAT, CELLS_TEXTBOOK
 from termsift.functions.weights import IDF_FLOOR
@@ -36,6 +37,7 @@ class Corpus:
     carry: tuple[str, ...] = ("doc_key", "category")
     idf_kind: str = IDF_FLOOR
     _tf: DataFrame | None = field(default=None, repr=False)
+    _postings: DataFrame | None = field(default=None, repr=False)
 
     def tf(self) -> DataFrame:
         """Term frequencies, cached (memory, then local disk) and filled on first use.
@@ -45,28 +47,42 @@ class Corpus:
         corpus finds it too; :meth:`release` drops it.
         """
         if self._tf is None:
-            self._tf = tfidf.term_frequencies(self.docs, self.carry).persist(StorageLevel.MEMORY_AND_DISK)
-            # Fill the cache now: branches of one plan run concurrently and
-            # would otherwise each tokenize before the cache exists.
-            self._tf.count()
+            self._tf = self._filled(tfidf.term_frequencies(self.docs, self.carry))
         return self._tf
 
-    def release(self) -> None:
-        if self._tf is not None:
-            self._tf.unpersist()
-            self._tf = None
-
     def df(self) -> DataFrame:
         return tfidf.document_frequencies(self.tf())
 
+    def all_postings(self) -> DataFrame:
+        """Every (document, term) row with ``df`` and ``tfidf`` (zero weights included), cached.
+
+        Jobs branch from the postings several times (scores, dictionary,
+        vectors); one cached table keeps each branch from repeating the
+        document-frequency aggregate and its join.
+        """
+        if self._postings is None:
+            tf = self.tf()
+            self._postings = self._filled(tfidf.all_postings(tf, tfidf.document_frequencies(tf), self.n, self.idf_kind))
+        return self._postings
+
     def postings(self) -> DataFrame:
         """Positive-weight postings with ``tf, first_pos, df, tfidf``."""
-        tf = self.tf()
-        return tfidf.tfidf_postings(tf, tfidf.document_frequencies(tf), self.n, self.idf_kind)
+        return self.all_postings().where(F.col("tfidf") > 0)
 
-    def all_postings(self) -> DataFrame:
-        tf = self.tf()
-        return tfidf.all_postings(tf, tfidf.document_frequencies(tf), self.n, self.idf_kind)
+    @staticmethod
+    def _filled(df: DataFrame) -> DataFrame:
+        # Fill the cache now: branches of one plan run concurrently and would
+        # otherwise each compute the rows before the cache exists.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.count()
+        return cached
+
+    def release(self) -> None:
+        for cached in (self._postings, self._tf):
+            if cached is not None:
+                cached.unpersist()
+        self._tf = None
+        self._postings = None
 
     def counts(self) -> DataFrame:
         return selection.term_category_counts(self.postings())
