@@ -53,21 +53,27 @@ class Corpus:
     def df(self) -> DataFrame:
         return tfidf.document_frequencies(self.tf())
 
-    def all_postings(self) -> DataFrame:
-        """Every (document, term) row with ``df`` and ``tfidf`` (zero weights included), cached.
+    def all_postings(self, shared: bool = False) -> DataFrame:
+        """Every (document, term) row with ``df`` and ``tfidf``, zero weights included.
 
-        Jobs branch from the postings several times (scores, dictionary,
-        vectors); one cached table keeps each branch from repeating the
-        document-frequency aggregate and its join.
+        With ``shared`` the rows are cached once and reused: a job that
+        branches from the postings several times (scores, dictionary,
+        vectors) then repeats neither the document-frequency aggregate nor its
+        join. A job that reads them once is faster without the extra pass.
         """
-        if self._postings is None:
-            tf = self.tf()
-            self._postings = self._filled(tfidf.all_postings(tf, tfidf.document_frequencies(tf), self.n, self.idf_kind))
-        return self._postings
-
-    def postings(self) -> DataFrame:
+        if shared:
+            if self._postings is None:
+                self._postings = self._filled(self.all_postings())
+            return self._postings
+        tf = self.tf()
+        return tfidf.all_postings(tf, tfidf.document_frequencies(tf), self.n, self.idf_kind)
+
+    def postings(self, shared: bool = False) -> DataFrame:
         """Positive-weight postings with ``tf, first_pos, df, tfidf``."""
-        return self.all_postings().where(F.col("tfidf") > 0)
+        if shared:
+            return self.all_postings(shared=True).where(F.col("tfidf") > 0)
+        tf = self.tf()
+        return tfidf.tfidf_postings(tf, tfidf.document_frequencies(tf), self.n, self.idf_kind)
 
     @staticmethod
     def _filled(df: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def stratified_review_sample(spark: SparkSession, data_dir: str, fraction: float
 def compat_textbook_overlap(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Per category: terms picked by each selection, by both, and negative original scores."""
     corpus = review_corpus(spark, data_dir)
-    postings = corpus.postings()
+    postings = corpus.postings(shared=True)
     compat_scores = corpus.scores(CELLS_COMPAT, postings)
     compat = selection.top_terms(compat_scores, k).select("category", "term", F.lit(1).alias("_c"))
     textbook = corpus.top_terms(CELLS_TEXTBOOK, k, postings).select("category", "term", F.lit(1).alias("_t"))
@@ -132,7 +132,7 @@ def k_sweep_dictionary_sizes(spark: SparkSession, data_dir: str, ks: tuple[int,
     one ranking up to the largest k answers every k.
     """
     corpus = review_corpus(spark, data_dir)
-    postings = corpus.postings()
+    postings = corpus.postings(shared=True)
     out = None
     for variant in (CELLS_COMPAT, CELLS_TEXTBOOK):
         ranks = best_ranks(corpus.scores(variant, postings), max(ks))
@@ -155,7 +155,7 @@ def choose_k_for_dictionary_size(spark: SparkSession, data_dir: str, target: int
     doubles until it is large enough or covers every category's terms.
     """
     corpus = review_corpus(spark, data_dir)
-    postings = corpus.postings()
+    postings = corpus.postings(shared=True)
     scores = corpus.scores(CELLS_TEXTBOOK, postings).persist()
     largest = scores.groupBy("category").count().agg(F.max("count")).collect()[0][0] or 0
     bound = 1000
@@ -202,7 +202,7 @@ def summary_top_terms(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) ->
 def dictionary_coverage(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Per category: documents, and those keeping a term of each merged dictionary."""
     corpus = review_corpus(spark, data_dir)
-    postings = corpus.postings()
+    postings = corpus.postings(shared=True)
 
     def covered(kind: str, name: str) -> DataFrame:
         kept = selection.select_postings(postings, corpus.dictionary(kind, k, postings))

@@ -85,7 +85,7 @@ def filter_index(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, out: st
     frequencies.
     """
     corpus = review_corpus(spark, data_dir)
-    postings = corpus.all_postings()
+    postings = corpus.all_postings(shared=True)
     positive = postings.where(F.col("tfidf") > 0)
     dictionary = selection.merge_dictionary(corpus.top_terms(CELLS_COMPAT, k, postings=positive))
     kept = selection.select_postings(postings, dictionary)

@@ -38,7 +38,7 @@ def full_document_vectors(spark: SparkSession, data_dir: str, out: str | None =
 def selected_document_vectors(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, out: str | None = None) -> DataFrame:
     """``(doc_key, vector)`` restricted to the merged dictionary (original score, top ``k``)."""
     corpus = review_corpus(spark, data_dir)
-    postings = corpus.postings()
+    postings = corpus.postings(shared=True)
     vectors = materialize(_vectors(_selected_postings(corpus, postings, k)).select("doc_key", "vector"), "selected-vectors")
     corpus.release()
     write_lines(vector_lines(vectors), out or new_work_dir(spark, "selected-vectors"))
@@ -85,7 +85,7 @@ def document_lookup(spark: SparkSession, data_dir: str, key: str | None = None,
     if key is None:
         key = most_shared_key(corpus)
     matched = corpus.docs.where(F.col("doc_key") == F.lit(key)).select("row_id", "doc_key")
-    postings = corpus.postings()
+    postings = corpus.postings(shared=True)
     full, chosen = _lookup_vectors(corpus, postings, matched, k)
     found = materialize(_with_vectors(matched, full, chosen).select("doc_key", "full", "selected"), "lookup")
     corpus.release()
@@ -118,7 +118,7 @@ def requested_vectors(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, un
     requests = _requests(spark, data_dir)
     keys = _full_keys(corpus)
     matched = keys.join(requests.select("doc_key").distinct(), "doc_key", "left_semi")
-    postings = corpus.postings()
+    postings = corpus.postings(shared=True)
     full, chosen = _lookup_vectors(corpus, postings, matched, k)
     answered = _with_vectors(matched, full, chosen)
     unmatched = requests.join(keys, "doc_key", "left_anti")
