@@ -39,17 +39,18 @@ def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
     files = df.inputFiles()
     if len(files) <= 1:
         return df.withColumn(name, F.col("_metadata.row_index"))
+    located = df.withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", F.col("_metadata.row_index"))
+    # One row per input file, so this window is as small as the file listing.
     ordinals = (
-        df.select(F.col("_metadata.file_path").alias("_file")).distinct()
+        located.select("_file").distinct()
         .withColumn("_ordinal", F.row_number().over(Window.orderBy("_file")) - 1)
     )
     if len(files) <= MAX_BROADCAST_FILES:
         ordinals = F.broadcast(ordinals)
     return (
-        df.withColumn("_file", F.col("_metadata.file_path"))
-        .join(ordinals, "_file")
-        .withColumn(name, F.shiftleft(F.col("_ordinal"), ROW_INDEX_BITS) + F.col("_metadata.row_index"))
-        .drop("_file", "_ordinal")
+        located.join(ordinals, "_file")
+        .withColumn(name, F.shiftleft(F.col("_ordinal").cast("long"), ROW_INDEX_BITS) + F.col("_row"))
+        .drop("_file", "_row", "_ordinal")
     )
 
 

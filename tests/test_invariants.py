@@ -65,3 +65,19 @@ def test_row_ids_are_unique_and_stable(spark, small_dir):
     ids = reviews.select("row_id")
     assert ids.distinct().count() == reviews.count()
     assert ids.exceptAll(read_reviews(spark, small_dir).select("row_id")).count() == 0
+
+
+def test_row_ids_across_several_files(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder = tmp_path / "reviews.parquet"
+    folder.mkdir()
+    for part in range(3):
+        rows = {"asin": [f"p{part}-{i}" for i in range(5)], "reviewText": ["x"] * 5}
+        pq.write_table(pa.table(rows), str(folder / f"part-{part}.parquet"))
+    reviews = read_reviews(spark, str(tmp_path))
+    ids = [r.row_id for r in reviews.collect()]
+    assert len(ids) == 15 and len(set(ids)) == 15
+    again = sorted(r.row_id for r in read_reviews(spark, str(tmp_path)).collect())
+    assert sorted(ids) == again
