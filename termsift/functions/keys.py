@@ -27,3 +27,8 @@ def full_doc_key(asin: Column, review_time: Column, reviewer: Column) -> Column:
         asin.isNotNull() & review_time.isNotNull() & reviewer.isNotNull(),
         F.concat_ws(";", asin, review_time.cast("string"), reviewer),
     )
+
+
+def utc_day(epoch_seconds: Column) -> Column:
+    """The UTC calendar day of an epoch-seconds value, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(epoch_seconds / F.lit(86_400)).cast("int"))

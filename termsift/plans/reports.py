@@ -13,7 +13,7 @@ from termsift.plans.indexing import KEY_COLUMNS
 from termsift.session import materialize
 from termsift.sources.reviews import read_reviews
 from termsift.sources.stoplist import inline_words
-from termsift.functions.keys import full_doc_key
+from termsift.functions.keys import full_doc_key, utc_day
 from termsift.operators.tokens import document_tokens
 from termsift.sources.reviews import review_documents
 
@@ -189,7 +189,7 @@ def top_terms_by_rating(spark: SparkSession, data_dir: str, k: int = 50) -> Data
 def top_terms_by_year(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """Each review year's ``k`` best terms; rows without a review time are left out, N included."""
     reviews = read_reviews(spark, data_dir).where(F.col("unixReviewTime").isNotNull())
-    reviews = reviews.withColumn("year", F.year(F.timestamp_seconds("unixReviewTime")))
+    reviews = reviews.withColumn("year", F.year(utc_day(F.col("unixReviewTime"))))
     corpus = corpus_from_reviews(reviews, stop_words(spark, data_dir), label="year")
     return _relabelled_top_terms(corpus, k, "year", "int")
 
