@@ -221,3 +221,24 @@ def dictionary_coverage(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
     )
     corpus.release()
     return result
+
+
+LIFT_MIN_SUPPORT = 5
+
+
+def category_term_lift(spark: SparkSession, data_dir: str, min_support: int = LIFT_MIN_SUPPORT) -> DataFrame:
+    """Per category and positive-weight term held by at least ``min_support`` of its reviews:
+    ``lift = (a / n_c) / (df / N)``, how much more often the term occurs inside the category
+    than in the corpus as a whole.
+
+    Unlike the chi-square score, lift reads directly as a ratio of shares, which makes the
+    selection easier to explain; the support floor keeps one-off terms out.
+    """
+    corpus = review_corpus(spark, data_dir)
+    counts = corpus.counts().where(F.col("a") >= min_support)
+    sizes = selection.category_document_counts(corpus.docs)
+    share_in = F.col("a") / F.col("n_c")
+    share_all = F.col("df") / F.lit(corpus.n)
+    return counts.join(sizes, "category").select(
+        "category", "term", "a", "df", (share_in / share_all).alias("lift")
+    )

@@ -110,3 +110,7 @@ FROM ncat LEFT JOIN cov_c USING (category) LEFT JOIN cov_t USING (category)"""
 APPROX_DF_SKETCH = BASE + "\nSELECT term, df AS df_estimate FROM dfs"
 
 APPROX_HEAVY_TERMS = BASE + "\nSELECT term, CAST(df AS DOUBLE) AS df_estimate FROM dfs CROSS JOIN nn WHERE df >= 0.01 * nn.n"
+
+CATEGORY_TERM_LIFT = SELECTION + """
+SELECT category, term, a, df, (CAST(a AS DOUBLE) / n_c) / (CAST(df AS DOUBLE) / nn.n) AS lift
+FROM tcc JOIN ncat USING (category) CROSS JOIN nn WHERE a >= 5"""
