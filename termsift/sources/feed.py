@@ -63,7 +63,9 @@ def parsed_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     v = F.try_parse_json(F.col(line))
     with_v = lines.withColumn("_v", v)
     v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+    # The parser stops after the first value, so text after the object is
+    # caught by requiring the line to end with the object's closing brace.
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False)) & F.col(line).rlike(r"\}\s*$")
     reason = (
         F.when(F.col(line).rlike(r"(?U)^\s*$"), F.lit("blank"))
         .when(~is_object, F.lit("not_json"))

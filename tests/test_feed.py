@@ -25,6 +25,7 @@ LINES = [
     ("f1", 9, T0, '{"reviewText":"caf\\u00e9","category":"Toy","unixReviewTime":"1541808000","asin":12,"overall":"5"}'),
     ("f1", 10, T0, '{"reviewText":"n/a time","category":"Toy","unixReviewTime":"n/a","extra":{"x":[1]}}'),
     ("f1", 11, T0, "[1, 2]"),
+    ("f1", 12, T0, '{"reviewText":"x","category":"Toy"} trailing'),
     ("f2", 1, T0 + dt.timedelta(days=1), '{"reviewText":"newer pan","category":"Kitchen","asin":"K2","unixReviewTime":500,"reviewerID":"U4"}'),
     ("f2", 2, T0, '{"reviewText":"old review","category":"Book","asin":"B9","unixReviewTime":1400000000,"reviewerID":"U9"}'),
 ]
@@ -41,7 +42,7 @@ def test_quarantine_reasons(spark, folder):
     got = {(r.source_file, r.line_no): r.reason for r in feed.review_line_quarantine(spark, folder).collect()}
     assert got == {
         ("f1", 2): "blank", ("f1", 3): "blank", ("f1", 4): "not_json", ("f1", 5): "not_json",
-        ("f1", 6): "missing_text", ("f1", 7): "missing_text", ("f1", 8): "missing_category", ("f1", 11): "not_json",
+        ("f1", 6): "missing_text", ("f1", 7): "missing_text", ("f1", 8): "missing_category", ("f1", 11): "not_json", ("f1", 12): "not_json",
     }
 
 
