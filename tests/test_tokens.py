@@ -75,3 +75,12 @@ def test_term_stats_brute_force(spark):
             want[tok] = (tf + 1, first)
         have = {e.term: (e.tf, e.first_pos) for e in (got[i] or [])}
         assert have == want
+
+
+def test_stop_list_file_keeps_lines_verbatim(spark, tmp_path):
+    from termsift.sources.stoplist import read_stop_list_file
+
+    path = tmp_path / "stops.txt"
+    path.write_text("the\nThe\nthe\nhowever \n\nà\ndon't\n", encoding="utf-8")
+    words = sorted(r.word for r in read_stop_list_file(spark, str(path)).collect())
+    assert words == ["", "The", "don't", "however ", "the", "à"]
