@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 from zlib import crc32
 
@@ -27,10 +28,12 @@ from termsift.sources.tables import read_table
 
 #: Ends each document.
 END_ID = 1
-#: Words whose ids a worker keeps; it starts afresh when there are more.
-KNOWN_WORDS = 600_000
+#: Words, words without punctuation, and punctuation whose ids a worker keeps; beyond that it starts afresh.
+KNOWN_WORDS, KNOWN_ROOTS, CLOSINGS = 200_000, 800_000, 10_000
+#: Punctuation after a word that the tokenizer keeps in one piece. An apostrophe may start a contraction.
+CLOSING = ".,!?;:*$%&|#"
 #: Texts encoded at a time.
-BATCH_ROWS = 500
+BATCH_ROWS = 200
 TOKENIZER_FILE = "word_bpe_49k.json"
 FILE_OPTIONS = {
     "parquet.writer.version": "PARQUET_2_0",
@@ -43,35 +46,97 @@ FILE_OPTIONS = {
 }
 
 
+class WordEncoder:
+    """Token ids of texts, with each distinct word between blanks encoded once.
+
+    A new word that is letters and closing punctuation is put together from both parts, the letters in lower
+    case, since the tokenizer splits it there too. Words of letters are encoded many at a time: each ends in exactly
+    one token that carries the end-of-word mark. All others are encoded one by one.
+    """
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.words: dict[str, bytes] = {}
+        self.roots: dict[str, bytes] = {}
+        self.closing: dict[str, bytes] = {"": b""}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        size = self.tokenizer.get_vocab_size()
+        self.ends = np.array([bool(suffix) and (self.tokenizer.id_to_token(i) or "").endswith(suffix) for i in range(size)])
+
+    def _ids(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.int32).tobytes()
+
+    def _learn_roots(self, roots: list[str]) -> None:
+        if len(self.roots) + len(roots) > KNOWN_ROOTS:
+            self.roots.clear()
+        for start in range(0, len(roots), 1000):
+            some = roots[start:start + 1000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.int32)
+            ends = (np.flatnonzero(self.ends[ids]) + 1) * 4
+            if len(ends) != len(some):
+                self.roots.update((root, self._ids(root)) for root in some)
+                continue
+            content = ids.tobytes()
+            self.roots.update(zip(some, map(content.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
+
+    def _learn(self, new: set[str]) -> None:
+        split = []
+        for word in new:
+            root = word.rstrip(CLOSING)
+            if root.isalpha():
+                mark = word[len(root):]
+                if mark not in self.closing:
+                    if len(self.closing) > CLOSINGS:
+                        self.closing = {"": b""}
+                    self.closing[mark] = self._ids(mark)
+                split.append((word, root.lower() if root.isascii() else root, mark))
+            else:
+                self.words[word] = self._ids(word)
+        unknown = list({root for _, root, _ in split if root not in self.roots})
+        self._learn_roots(unknown)
+        for word, root, mark in split:
+            ids = self.roots.get(root)
+            self.words[word] = (self._ids(root) if ids is None else ids) + (self.closing[mark] if mark in self.closing else self._ids(mark))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids as 32-bit integers."""
+        rows = []
+        for text in texts:
+            words = (text or "").replace("\n", " ").split(" ")
+            try:
+                rows.append(b"".join(map(self.words.__getitem__, words)))
+            except KeyError:
+                if len(self.words) > KNOWN_WORDS:
+                    self.words.clear()
+                self._learn({word for word in words if word not in self.words})
+                rows.append(b"".join(map(self.words.__getitem__, words)))
+        return rows
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """One encoder per worker process, so that words stay known from task to task."""
+    return WordEncoder(definition)
+
+
 def encoder(tokenizer_json: str, end_id: int = END_ID):
     """A function of a text column: ``ids``, the text's token ids and ``end_id``, and ``offset``.
 
     ``offset`` counts the ids of the rows before in the same partition. A null text has the end id alone.
     ``tokenizer_json`` is the tokenizer's definition. It must treat white space as a border between tokens and
-    give it no tokens, as word-level BPE does: each distinct word between blanks then needs encoding once.
+    give it no tokens, and split letters from punctuation, as word-level BPE does.
     """
 
     @F.arrow_udf("struct<offset: long, ids: array<int>>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        known: dict[str, bytes] = {}
+        known = word_encoder(tokenizer_json)
         end = np.int32(end_id).tobytes()
         before = 0
         for texts in (batch.slice(start, BATCH_ROWS) for batch in batches for start in range(0, len(batch), BATCH_ROWS)):
-            rows = []
-            for text in texts.to_pylist():
-                words = (text or "").replace("\n", " ").split(" ")
-                new = list({word for word in words if word not in known})
-                if len(known) + len(new) > KNOWN_WORDS:
-                    known.clear()
-                    new = list(set(words))
-                for start in range(0, len(new), 1000):
-                    some = new[start:start + 1000]
-                    for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                        known[word] = np.array(found.ids, np.int32).tobytes()
-                rows.append(b"".join(map(known.__getitem__, words)) + end)
-            offsets = np.cumsum([0] + [len(row) // 4 for row in rows])
-            ids = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(rows))])
+            rows = known.encode(texts.to_pylist())
+            offsets = np.cumsum([0] + [len(row) // 4 + 1 for row in rows])
+            content = pa.py_buffer(b"".join(part for row in rows for part in (row, end)))
+            ids = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, content])
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
             yield pa.StructArray.from_arrays([pa.array(before + offsets[:-1], pa.int64()), lists], ["offset", "ids"])
             before += int(offsets[-1])
