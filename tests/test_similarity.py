@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 import pytest
 
-from termsift.operators.similarity import connected_components, near_duplicate_groups
+from termsift.operators.components import connected_components
+from termsift.operators.similarity import near_duplicate_groups
 from termsift.plans import similarity
 from termsift.plans.corpus import review_corpus
 from tests.fixtures import write_reviews
@@ -68,11 +70,16 @@ def test_matches_brute_force(spark, request, fixture):
 
 def test_components_follow_chains(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (10, 11), (4, 3)], "a long, b long")
-    nodes = spark.createDataFrame([(i,) for i in (1, 2, 3, 4, 10, 11)], "node long")
-    got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
+    got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 10: 10, 11: 10}
 
 
+def test_components_of_a_long_chain(spark):
+    order = random.Random(1).sample(range(600), 600)
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    assert {(r.node, r.component) for r in connected_components(edges).collect()} == {(i, 0) for i in range(600)}
+
+
 def test_minhash_finds_near_copies(spark, tmp_path):
     folder = write_reviews(str(tmp_path), ROWS, [])
     pairs = {(r.doc_key_a, r.doc_key_b): r.jaccard for r in similarity.minhash_similar_reviews(spark, folder, threshold=0.8).collect()}
