@@ -60,12 +60,14 @@ def number_field(v: Column, name: str) -> Column:
 
 def parsed_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``_v`` (the parsed line) and ``reason`` (null for a valid line)."""
-    v = F.try_parse_json(F.col(line))
-    with_v = lines.withColumn("_v", v)
+    # The parser stops after the first value. In an array, followed by a hash of itself, a line that holds
+    # anything beside one value puts the hash out of its place or breaks the array.
+    mark = F.xxhash64(line)
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = F.coalesce(F.try_variant_get(framed, "$[1]", "bigint") == mark, F.lit(False))
+    with_v = lines.withColumn("_v", F.when(alone, F.try_variant_get(framed, "$[0]", "variant")))
     v = F.col("_v")
-    # The parser stops after the first value, so text after the object is
-    # caught by requiring the line to end with the object's closing brace.
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False)) & F.col(line).rlike(r"\}\s*$")
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     reason = (
         F.when(F.col(line).rlike(r"(?U)^\s*$"), F.lit("blank"))
         .when(~is_object, F.lit("not_json"))
