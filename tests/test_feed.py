@@ -6,9 +6,9 @@ import datetime as dt
 
 import pytest
 
-from termsift.operators.dedupe import upsert_reviews
 from termsift.plans import feed
-from termsift.sources.feed import BadLineError
+from termsift.session import new_work_dir
+from termsift.sources.feed import BadLineError, parsed_lines
 from tests.fixtures import CORPUS, write_feed, write_reviews
 
 T0 = dt.datetime(2018, 11, 10, tzinfo=dt.timezone.utc)
@@ -60,6 +60,14 @@ def test_strict_scan_fails_on_any_bad_line(spark, folder):
         feed.review_scan_strict(spark, folder)
 
 
+def test_a_line_holds_exactly_one_object(spark):
+    # Lines made up to hold more or less than one JSON object.
+    good = '{"reviewText": "a", "category": "b"}'
+    lines = [good, f" {good}\t", f"{good} {good}", f"{good},{good}", f"{good} x", f"{good},", f"[{good}]", f"{good}]", good[:-1], "1", "null"]
+    frame = spark.createDataFrame(list(enumerate(lines)), "line_no int, line string")
+    assert sorted(r.line_no for r in parsed_lines(frame).where("reason is null").collect()) == [0, 1]
+
+
 def test_strict_scan_reads_a_clean_feed(spark, tmp_path):
     path = write_feed(str(tmp_path), [LINES[0], LINES[8]])
     rows = feed.review_scan_strict(spark, path).collect()
@@ -67,13 +75,14 @@ def test_strict_scan_reads_a_clean_feed(spark, tmp_path):
 
 
 def test_merge_keeps_latest_landing_and_is_repeatable(spark, folder):
-    merged = feed.review_upsert(spark, folder)
+    root = new_work_dir(spark, "upsert-test")
+    merged = feed.review_upsert(spark, folder, root)
     rows = merged.collect()
     replaced = [r for r in rows if r.asin == "K2"]
     assert len(replaced) == 1 and replaced[0].reviewText == "newer pan"
     # K2 is replaced in place; B9 and the two records with a missing key part are added.
     assert len(rows) == len(CORPUS) + 3
-    again, _ = upsert_reviews(merged, feed.feed_records(spark, folder), applied=feed.feed_records(spark, folder).select("source_file", "line_no"))
+    again = feed.review_upsert(spark, root, feed_dir=folder)
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
 
 
