@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from termsift.functions.text import term_stats
 from termsift.functions.weights import IDF_FLOOR, idf, positive_weight
 
-# Postings of one term are stored in blocks of about this many elements, so no
-# index row has to hold a very frequent term's whole list.
-INDEX_BLOCK_POSTINGS = 1_000_000
-
 
 def corpus_size(docs: DataFrame) -> int:
     """N: the number of documents, every row counted."""
@@ -64,21 +60,16 @@ def inverted_index(
     n: int,
     element: Sequence[str] = ("doc_key", "category", "tf", "tfidf"),
     kind: str = IDF_FLOOR,
-    block_postings: int = INDEX_BLOCK_POSTINGS,
 ) -> DataFrame:
-    """``(term, df, postings)`` from :func:`all_postings` rows.
+    """``(term, df, postings)`` from :func:`all_postings` rows, one row per term.
 
     ``postings`` holds one struct of ``element`` columns per document whose
     weight is positive, in no set order; a term whose weight vanishes keeps a
-    row with an empty array. Elements are sorted so the stored index is
-    deterministic. A term with more than ``block_postings`` postings
-    is split over several rows by a hash of the row id, so no single row or
-    task has to hold an unbounded list.
+    row with an empty array. A row holds up to half the corpus's documents,
+    so jobs that need single postings read the flat form instead.
     """
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("df") / F.lit(block_postings)))
-    keyed = postings.withColumn("_block", F.pmod(F.xxhash64("row_id"), blocks))
     entry = F.when(positive_weight(n, F.col("df"), kind), F.struct(*element))
-    return keyed.groupBy("term", "df", "_block").agg(F.sort_array(F.collect_list(entry)).alias("postings")).drop("_block")
+    return postings.groupBy("term", "df").agg(F.collect_list(entry).alias("postings"))
 
 
 def flatten_index(index: DataFrame) -> DataFrame:
