@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsift.functions.chi2 import CELLS_COMPAT, CELLS_TEXTBOOK, chi2
+from termsift.functions.weights import IDF_FLOOR, positive_weight
 
 # A dictionary with at most this many terms is broadcast to filter postings.
 MAX_BROADCAST_DICTIONARY = 5_000_000
@@ -30,6 +31,18 @@ def term_category_counts(postings: DataFrame, label: str = "category") -> DataFr
     return postings.groupBy(label, "term", "df").agg(F.count(F.lit(1)).alias("a"))
 
 
+def frequency_counts(tf: DataFrame, n: int, kind: str = IDF_FLOOR, label: str = "category") -> DataFrame:
+    """:func:`term_category_counts` straight from term frequencies.
+
+    Documents are counted per class and term first, combined in each task, and
+    a term's document frequency is the sum over its classes. No join or shuffle
+    sees single documents, however frequent a term is.
+    """
+    counts = tf.groupBy(label, "term").agg(F.count(F.lit(1)).alias("a"))
+    df = counts.groupBy("term").agg(F.sum("a").alias("df")).where(positive_weight(n, F.col("df"), kind))
+    return counts.join(df, "term").select(label, "term", "df", "a")
+
+
 def category_vocabulary_sizes(counts: DataFrame, label: str = "category") -> DataFrame:
     """``(category, v)``: distinct positive-weight terms per class."""
     return counts.groupBy(label).agg(F.count(F.lit(1)).alias("v"))

@@ -91,10 +91,10 @@ class Corpus:
         self._postings = None
 
     def counts(self) -> DataFrame:
-        return selection.term_category_counts(self.postings())
+        return selection.frequency_counts(self.tf(), self.n, self.idf_kind)
 
     def cells(self, kind: str = CELLS_COMPAT, postings: DataFrame | None = None) -> DataFrame:
-        counts = selection.term_category_counts(postings if postings is not None else self.postings())
+        counts = self.counts() if postings is None else selection.term_category_counts(postings)
         if kind == CELLS_TEXTBOOK:
             return selection.contingency_cells(
                 counts, self.n, kind, class_sizes=selection.category_document_counts(self.docs)
