@@ -39,8 +39,8 @@ def _texts(batches: Iterator[pa.Array]) -> Iterator[list[bytes]]:
             yield [text or b"" for text in batch.slice(start, BATCH_ROWS).cast(pa.large_binary()).to_pylist()]
 
 
-def gram_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """How often each trigram occurs in all texts, counted in each task before the counts are added up."""
+def gram_counts(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """Trigrams in order and how often each occurs in all texts, counted in each task before the counts are added up."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BYTES**ORDER, np.int64)
@@ -51,20 +51,26 @@ def gram_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["gram", "n"])
 
     counts = docs.select(F.col(text).alias("_text")).mapInArrow(count, "gram int, n long")
-    found = np.zeros(BYTES**ORDER)
-    table = counts.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()  # 256**3 rows at most
-    found[table["gram"].to_numpy()] = table["n"].to_numpy()
-    return found
+    table = counts.groupBy("gram").agg(F.sum("n").alias("n")).toArrow().sort_by("gram")  # 256**3 rows at most
+    return table["gram"].to_numpy(), table["n"].to_numpy()
 
 
-def losses(counts: np.ndarray) -> np.ndarray:
+def losses(numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Loss in bits of each trigram's last byte after the other two, smoothed by shorter contexts."""
-    estimate = np.full(BYTES, 1 / BYTES)
-    for order in range(1, ORDER + 1):
-        own = counts.reshape(-1, BYTES**order).sum(axis=0).reshape(-1, BYTES)
-        shorter = np.tile(estimate.reshape(-1, BYTES), (len(own) // max(1, estimate.size // BYTES), 1))
-        estimate = (own + BACKOFF * shorter) / (own.sum(axis=1, keepdims=True) + BACKOFF)
-    return -np.log2(estimate).ravel().astype(np.float32)
+    pairs = BYTES**2
+
+    def smoothed(own: np.ndarray, shorter: np.ndarray | float) -> np.ndarray:
+        own = own.reshape(-1, BYTES)
+        return (own + BACKOFF * shorter) / (own.sum(axis=1, keepdims=True) + BACKOFF)
+
+    single = smoothed(np.bincount(numbers % BYTES, counts, BYTES), 1 / BYTES)
+    double = smoothed(np.bincount(numbers % pairs, counts, pairs), single)
+    found = np.empty((BYTES, pairs), np.float32)
+    edges = np.searchsorted(numbers, np.arange(BYTES + 1) * pairs)
+    for first, (start, after) in enumerate(zip(edges[:-1], edges[1:])):
+        own = np.bincount(numbers[start:after] % pairs, counts[start:after], pairs)
+        found[first] = -np.log2(smoothed(own, double)).ravel()
+    return found.ravel()
 
 
 def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, text: str = "text") -> DataFrame:
@@ -74,7 +80,7 @@ def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, text: str = "te
     closer to the wanted text. Null and empty texts have no tokens and score 0.
     """
     spark = docs.sparkSession
-    tables = spark.sparkContext.broadcast([losses(gram_counts(part, text)) for part in (wanted, docs)])  # 64 MB each
+    tables = spark.sparkContext.broadcast([losses(*gram_counts(part, text)) for part in (wanted, docs)])  # 64 MB each
 
     @F.arrow_udf("struct<n_tokens: long, target_loss: double, background_loss: double>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
