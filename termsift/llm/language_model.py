@@ -1,27 +1,38 @@
 """Language-model scoring: how much better a model of wanted text predicts a document than a model of all text.
 
-Both models are n-gram models over bytes: they share that vocabulary, their
-order and their smoothing, and differ only in the documents they count. Each
-byte's loss under both is looked up in a table whose size depends on the order
-alone, and a document's score is the mean difference per byte.
+Both models predict words over one open vocabulary, every word of the corpus,
+so their tables grow with it. The background model mixes a word's share of all
+words with the loss of spelling it by byte trigrams; the target model mixes its
+share of the wanted words with the background model. The texts are cut in two
+halves by a hash, and each half is scored by what the other half counted, so
+that no document (and no copy of it) recognises itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from termsift.session import materialize
 from termsift.sources.tables import read_table
 
 ORDER = 3
 BYTES = 256
-#: Weight of the shorter context's estimate, in observations.
+#: Weight of the shorter context's estimate in the spelling, in observations.
 BACKOFF = 8.0
-BATCH_ROWS = 500
+#: Weight of a word's own share in a model; the rest goes to the model below it.
+OWN_SHARE = 0.5
+#: Words that make up at least one part in so many of all words are looked up in each task, the others by a join.
+COMMON_PARTS = 1 << 20
+#: Bytes of text handled at a time; a longer text is handled alone.
+BATCH_BYTES = 4 << 20
 
 
 def grams(text: bytes) -> np.ndarray:
@@ -33,31 +44,49 @@ def grams(text: bytes) -> np.ndarray:
     return found
 
 
-def _texts(batches: Iterator[pa.Array]) -> Iterator[list[bytes]]:
+def spelled(words: list[bytes]) -> bytes:
+    """Words as the trigrams see them: each starts after zero bytes and ends in them."""
+    return b"".join(word + b"\0" * (ORDER - 1) for word in words)
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Slices of the batches with the texts of their last column, lower-cased in ASCII."""
     for batch in batches:
-        for start in range(0, len(batch), BATCH_ROWS):
-            yield [text or b"" for text in batch.slice(start, BATCH_ROWS).cast(pa.large_binary()).to_pylist()]
+        column = batch.column(batch.num_columns - 1).cast(pa.large_binary())
+        sizes = np.array([size or 0 for size in pc.binary_length(column).to_pylist()], np.int64)
+        parts = np.cumsum(sizes) // BATCH_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(sizes)]
+        for start, after in zip(edges[:-1], edges[1:]):
+            if start < after:
+                yield batch.slice(start, after - start), [(text or b"").lower() for text in column.slice(start, after - start).to_pylist()]
+
+
+def _signed(hashes: Iterator[int], n: int) -> np.ndarray:
+    return np.fromiter(hashes, np.uint64, n).view(np.int64)
+
 
+def _words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """All words in order, their hashes, the place of each one's text, and a hash of every text."""
+    split = [text.split() for text in texts]
+    words = list(chain.from_iterable(split))
+    owner = np.repeat(np.arange(len(texts)), [len(part) for part in split])
+    return words, _signed(map(xxh64_intdigest, words), len(words)), owner, _signed(map(xxh64_intdigest, texts), len(texts))
 
-def gram_counts(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """Trigrams in order and how often each occurs in all texts, counted in each task before the counts are added up."""
+
+def spelling_losses(docs: DataFrame) -> np.ndarray:
+    """Loss in bits of each trigram's last byte after the other two, smoothed by shorter contexts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BYTES**ORDER, np.int64)
-        for texts in _texts(batch.column(0) for batch in batches):
-            number, n = np.unique(np.concatenate([grams(text) for text in texts]), return_counts=True)
+        for _, texts in _texts(batches):
+            number, n = np.unique(grams(spelled([word for text in texts for word in text.split()])), return_counts=True)
             total[number] += n
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["gram", "n"])
 
-    counts = docs.select(F.col(text).alias("_text")).mapInArrow(count, "gram int, n long")
+    counts = docs.select("_text").mapInArrow(count, "gram int, n long")
     table = counts.groupBy("gram").agg(F.sum("n").alias("n")).toArrow().sort_by("gram")  # 256**3 rows at most
-    return table["gram"].to_numpy(), table["n"].to_numpy()
-
-
-def losses(numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Loss in bits of each trigram's last byte after the other two, smoothed by shorter contexts."""
-    pairs = BYTES**2
+    numbers, counts, pairs = table["gram"].to_numpy(), table["n"].to_numpy(), BYTES**2
 
     def smoothed(own: np.ndarray, shorter: np.ndarray | float) -> np.ndarray:
         own = own.reshape(-1, BYTES)
@@ -73,27 +102,94 @@ def losses(numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return found.ravel()
 
 
+def _mixed(n: Column, total: int, below: Column) -> Column:
+    """Loss of a word seen ``n`` times among ``total``, above the loss ``below`` of the model that backs it."""
+    own = -F.log2(OWN_SHARE * n / max(total, 1) + (1 - OWN_SHARE) * F.pow(F.lit(2.0), -below))
+    return F.when(n > 0, own).otherwise(below - float(np.log2(1 - OWN_SHARE)))
+
+
+def word_losses(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(word, n, target_0, background_0, target_1, background_1)``: each word's losses for texts of either half.
+
+    Words are counted in each task first, so a frequent word is a few rows in the shuffle.
+    """
+    spelling = docs.sparkSession.sparkContext.broadcast(spelling_losses(docs))  # 64 MB
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in _texts(batches):
+            words, hashes, owner, halves = _words(texts)
+            word, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+            if not len(word):
+                continue
+            kinds = [words[i] for i in first]
+            starts = np.cumsum([0] + [len(kind) + ORDER - 1 for kind in kinds[:-1]])
+            loss = np.add.reduceat(spelling.value[grams(spelled(kinds))], starts, dtype=np.float64)
+            # Columns by what was counted (all texts, wanted texts) and the half that the counts serve: the other one.
+            column = 2 * np.array(batch.column(0).to_pylist(), np.int64) + 1 - (halves & 1)
+            n = np.bincount(place * 4 + column[owner], minlength=4 * len(word)).reshape(-1, 4)
+            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(loss), *map(pa.array, n.T.copy())],
+                                             ["word", "spelling", "all_0", "all_1", "wanted_0", "wanted_1"])
+
+    both = docs.select(F.lit(0).alias("kind"), "_text").unionAll(wanted.select(F.lit(1).alias("kind"), "_text"))
+    counted = ["all_0", "all_1", "wanted_0", "wanted_1"]
+    found = both.mapInArrow(count, "word long, spelling double, " + ", ".join(f"{name} long" for name in counted))
+    found = found.groupBy("word").agg(F.max("spelling").alias("spelling"), *(F.sum(name).alias(name) for name in counted))
+    found = materialize(found, "word-counts")
+    totals = found.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted)).first()
+    for half in "01":
+        found = found.withColumn(f"background_{half}", _mixed(F.col(f"all_{half}"), totals[f"all_{half}"], F.col("spelling")))
+        found = found.withColumn(
+            f"target_{half}", _mixed(F.col(f"wanted_{half}"), totals[f"wanted_{half}"], F.col(f"background_{half}")))
+    return found.select("word", (F.col("all_0") + F.col("all_1")).alias("n"), "target_0", "background_0", "target_1", "background_1")
+
+
 def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, text: str = "text") -> DataFrame:
-    """``(doc_id, n_tokens, target_loss, background_loss, score)``: losses in bits per byte, and their difference.
+    """``(doc_id, n_tokens, target_loss, background_loss, score)``: losses in bits per word, and their difference.
 
     The target model counts the texts of ``wanted``, the background model those of ``docs``. A higher score means
-    closer to the wanted text. Null and empty texts have no tokens and score 0.
+    closer to the wanted text. Null and empty texts have no tokens and score 0. Repeated rows are each returned.
     """
-    spark = docs.sparkSession
-    tables = spark.sparkContext.broadcast([losses(*gram_counts(part, text)) for part in (wanted, docs)])  # 64 MB each
-
-    @F.arrow_udf("struct<n_tokens: long, target_loss: double, background_loss: double>")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in _texts(batches):
-            rows = []
-            for value in texts:
-                found = grams(value)
-                rows.append((len(found), *(float(table[found].mean(dtype=np.float64)) if len(found) else 0.0 for table in tables.value)))
-            columns = [np.array(column) for column in zip(*rows)]
-            yield pa.StructArray.from_arrays([pa.array(c) for c in columns], ["n_tokens", "target_loss", "background_loss"])
-
-    scored = docs.select("doc_id", score(F.col(text)).alias("s")).select("doc_id", "s.*")
-    return scored.withColumn("score", F.col("background_loss") - F.col("target_loss"))
+    docs, wanted = docs.select("doc_id", F.col(text).alias("_text")), wanted.select(F.col(text).alias("_text"))
+    losses = word_losses(docs, wanted)
+    total = losses.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = losses.where(F.col("n") * COMMON_PARTS >= total).drop("n").toArrow().sort_by("word")  # COMMON_PARTS rows at most
+    common = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in common.columns])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, *tables = common.value
+        tables = np.array(tables).reshape(2, 2, -1)
+        for batch, texts in _texts(batches):
+            _, hashes, owner, ids = _words(texts)
+            place = np.searchsorted(known, hashes)
+            place[place == len(known)] = 0
+            is_common = known[place] == hashes if len(known) else np.zeros(len(hashes), bool)
+            own = owner[is_common]
+            sums = [np.bincount(own, tables[ids[own] & 1, model, place[is_common]], len(texts)) for model in (0, 1)]
+            rare, row = hashes[~is_common], owner[~is_common]
+            rows = np.concatenate([np.arange(len(texts)), row])
+            none = np.zeros(len(row))
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).take(pa.array(rows)), pa.array(ids[rows]),
+                pa.array(np.concatenate([np.zeros(len(texts), np.int64), rare]), mask=np.arange(len(rows)) < len(texts)),
+                pa.array(np.concatenate([np.bincount(owner, minlength=len(texts)), none.astype(np.int64)])),
+                *(pa.array(np.concatenate([values, none])) for values in sums),
+            ], ["doc_id", "text_id", "word", "n_tokens", "target", "background"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    parts = materialize(docs.mapInArrow(
+        look_up, f"doc_id {kind}, text_id long, word long, n_tokens long, target double, background double"), "text-losses")
+    half = F.col("text_id").bitwiseAND(1) == 0
+    rare = parts.where("word is not null").select("doc_id", "text_id", "word").join(losses, "word").select(
+        "doc_id", "text_id", F.lit(0).alias("copies"), F.lit(0).alias("n_tokens"),
+        *(F.when(half, F.col(f"{model}_0")).otherwise(F.col(f"{model}_1")).alias(model) for model in ("target", "background")))
+    whole = parts.where("word is null").select("doc_id", "text_id", F.lit(1).alias("copies"), "n_tokens", "target", "background")
+    summed = whole.unionAll(rare).groupBy("doc_id", "text_id").agg(
+        *(F.sum(name).alias(name) for name in ("copies", "n_tokens", "target", "background")))
+    mean = {f"{model}_loss": F.coalesce(F.try_divide(model, "n_tokens"), F.lit(0.0)) for model in ("target", "background")}
+    return summed.withColumns(mean).select(
+        "doc_id", (F.col("n_tokens") / F.col("copies")).cast("long").alias("n_tokens"), "target_loss", "background_loss",
+        (F.col("background_loss") - F.col("target_loss")).alias("score"),
+        F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).drop("_copy")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

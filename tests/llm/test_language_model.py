@@ -6,36 +6,56 @@ from collections import Counter
 from math import log2
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from termsift.llm import language_model as lm
 
 
-def plain_loss(text: bytes, corpus: list[bytes]) -> float:
+def spelling(word: bytes, words: list[bytes]) -> float:
     counts = Counter()
-    for doc in corpus:
-        padded = b"\0\0" + doc
-        for i in range(len(doc)):
-            for n in range(3):
-                counts[padded[i + 2 - n:i + 3]] += 1
-                counts[n, padded[i + 2 - n:i + 2]] += 1
-    total, padded = 0.0, b"\0\0" + text
-    for i in range(len(text)):
+    padded = b"\0\0" + b"".join(each + b"\0\0" for each in words)
+    for i in range(len(padded) - 2):
+        for n in range(3):
+            counts[padded[i + 2 - n:i + 3]] += 1
+            counts[n, padded[i + 2 - n:i + 2]] += 1
+    total, padded = 0.0, b"\0\0" + word + b"\0\0"
+    for i in range(len(padded) - 2):
         p = 1 / 256
         for n in range(3):
             p = (counts[padded[i + 2 - n:i + 3]] + lm.BACKOFF * p) / (counts[n, padded[i + 2 - n:i + 2]] + lm.BACKOFF)
         total -= log2(p)
-    return total / len(text) if text else 0.0
-
-
-def test_matches_a_plain_model(spark):
-    texts = ["the cat sat", "THE CAT!!", None, "", "été the the"]
-    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, score int")
-    corpus = [(t or "").encode() for t in texts]
-    for row in lm.cross_entropy_difference(docs, docs.where("doc_id = 0")).collect():
-        own = corpus[row.doc_id]
-        assert row.n_tokens == len(own)
-        assert row.target_loss == pytest.approx(plain_loss(own, corpus[:1]), rel=1e-4)
-        assert row.background_loss == pytest.approx(plain_loss(own, corpus), rel=1e-4)
+    return total
+
+
+def plain_losses(text: bytes, corpus: list[bytes], wanted: list[bytes]) -> tuple[float, float]:
+    def share(word: bytes, texts: list[bytes]) -> float:
+        other = [w for t in texts if (xxh64_intdigest(t) ^ xxh64_intdigest(text)) & 1 for w in t.split()]
+        return other.count(word) / max(len(other), 1)
+
+    target = background = 0.0
+    words = [w for t in corpus for w in t.split()]
+    for word in text.split():
+        p = (share(word, corpus) + 2 ** -spelling(word, words)) / 2
+        background -= log2(p)
+        target -= log2((share(word, wanted) + p) / 2)
+    n = max(len(text.split()), 1)
+    return target / n, background / n
+
+
+@pytest.mark.parametrize("parts", [lm.COMMON_PARTS, 1, 8])
+def test_matches_a_plain_model(spark, monkeypatch, parts):
+    monkeypatch.setattr(lm, "COMMON_PARTS", parts)  # all words looked up in tasks, none, and some
+    texts = ["the cat sat", "THE CAT!!", None, "", "été the the", "a dog sat", "the dog", "cat", "a cat and a dog", "x" * 5000]
+    rows = [(i, t, 0) for i, t in enumerate(texts)] + [(0, texts[0], 0), (None, "the cat", 0), (None, "dog", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score int")
+    plain = [(t or "").lower().encode() if (t or "").isascii() else t.encode() for _, t, _ in rows]
+    wanted = [t for t, row in zip(plain, rows) if row[0] in (0, 5, 7)]
+    expected = sorted((str(row[0]), len(t.split()), *plain_losses(t, plain, wanted)) for t, row in zip(plain, rows))
+    found = lm.cross_entropy_difference(docs, docs.where("doc_id in (0, 5, 7)")).collect()
+    found = sorted((str(r.doc_id), r.n_tokens, r.target_loss, r.background_loss) for r in found)
+    assert [r[:2] for r in found] == [r[:2] for r in expected]
+    for own, other in zip(found, expected):
+        assert own[2:] == pytest.approx(other[2:], rel=1e-4)
     assert lm.cross_entropy_difference(docs.limit(0), docs.limit(0)).count() == 0
 
 
