@@ -1,34 +1,30 @@
 """MLlib feature vectors with the library's own TF-IDF weights.
 
-A fixed vocabulary turns each document's tokens into term counts
-(``CountVectorizerModel``); multiplying element-wise by the vocabulary's IDF
-gives exactly ``tf * idf`` as a sparse vector, which every MLlib estimator
-accepts. The vocabulary and its IDF live on the driver, so their size is
-checked first.
+A dictionary of selected terms turns each document's tokens into term counts
+(``CountVectorizerModel``); multiplying element-wise by the terms' IDF gives
+exactly ``tf * idf`` as a sparse vector, which every MLlib estimator accepts.
+Such a dictionary has at most k terms per category. All terms of a corpus have
+no such bound; they are hashed into a fixed number of features instead.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import IDF, CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from termsift.functions.weights import IDF_FLOOR
 
-MAX_VOCABULARY = 1 << 18
+#: Features that the terms of a whole corpus are hashed into.
+HASHED_FEATURES = 1 << 18
 
 
-def vocabulary_weights(df: DataFrame, terms: DataFrame, n: int, kind: str = IDF_FLOOR, limit: int = MAX_VOCABULARY) -> tuple[list[str], list[float]]:
-    """The ``terms`` (sorted) with their IDF from ``df`` (``term, df``) over ``n`` documents.
-
-    Raises when the vocabulary has more than ``limit`` terms.
-    """
-    rows = terms.select("term").distinct().join(df, "term").orderBy("term").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"vocabulary larger than {limit} terms")
+def vocabulary_weights(df: DataFrame, terms: DataFrame, n: int, kind: str = IDF_FLOOR) -> tuple[list[str], list[float]]:
+    """The ``terms`` (sorted) with their IDF from ``df`` (``term, df``) over ``n`` documents."""
+    rows = terms.select("term").distinct().join(df, "term").orderBy("term").collect()
     vocab = [r.term for r in rows]
     if kind == IDF_FLOOR:
         weights = [math.log(n // r.df) if r.df else 0.0 for r in rows]
@@ -44,8 +40,15 @@ def tfidf_vectors(docs: DataFrame, vocab: list[str], weights: list[float], token
     return scale.transform(counts.transform(docs)).drop("_counts")
 
 
-def nonzero(features: str = "features") -> F.Column:
-    """True where the vector has at least one non-zero entry."""
-    from pyspark.ml.functions import vector_to_array
 
-    return F.exists(vector_to_array(F.col(features)), lambda x: x != 0)
+def hashed_tfidf(tokens: str = "tokens", out: str = "features") -> Pipeline:
+    """Unit-length TF-IDF over every term, whatever its frequency, as the first stages of a model's pipeline.
+
+    Scaling each document to unit length, rather than each feature to unit
+    variance, keeps the many rare terms from dominating a fit.
+    """
+    return Pipeline(stages=[
+        HashingTF(inputCol=tokens, outputCol="_counts", numFeatures=HASHED_FEATURES),
+        IDF(inputCol="_counts", outputCol="_weights"),
+        Normalizer(inputCol="_weights", outputCol=out),
+    ])

@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 
 from termsift.functions.chi2 import CELLS_COMPAT, CELLS_TEXTBOOK, chi2
 from termsift.functions.weights import IDF_FLOOR, positive_weight
-
-# A dictionary with at most this many terms is broadcast to filter postings.
-MAX_BROADCAST_DICTIONARY = 5_000_000
+from termsift.session import materialize
 
 
 def term_category_counts(postings: DataFrame, label: str = "category") -> DataFrame:
@@ -109,13 +107,10 @@ def merge_dictionary(top: DataFrame) -> DataFrame:
     return top.select("term").distinct()
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return small
-
+def select_postings(postings: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Postings of dictionary terms only, weights unchanged (a semi-join on term).
 
-def select_postings(postings: DataFrame, dictionary: DataFrame, max_broadcast: int = MAX_BROADCAST_DICTIONARY) -> DataFrame:
-    """Postings of dictionary terms only, weights unchanged (a semi-join on term)."""
-    return postings.join(bounded_broadcast(dictionary.select("term"), max_broadcast), "term", "left_semi")
+    The dictionary is stored first: the selection behind it runs once, and
+    Spark broadcasts the stored table only if its size permits.
+    """
+    return postings.join(materialize(dictionary.select("term"), "dictionary"), "term", "left_semi")

@@ -3,21 +3,22 @@
 Training rows are reviews dated before 2016-01-01 (UTC), test rows from that
 day on; rows without a date are in neither. Every statistic (N, df, the
 dictionary) comes from the training rows alone, and the fitted model is
-stored together with its vocabulary and IDF.
+stored together with the features it reads.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import CountVectorizer, IndexToString, Normalizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.functions.chi2 import CELLS_TEXTBOOK
-from termsift.operators.features import MAX_VOCABULARY, tfidf_vectors, vocabulary_weights
+from termsift.operators.features import HASHED_FEATURES, hashed_tfidf, tfidf_vectors, vocabulary_weights
 from termsift.plans.corpus import DEFAULT_K, Corpus, corpus_from_reviews, review_corpus, stop_words
 from termsift.session import materialize, new_work_dir
 from termsift.sources.reviews import read_reviews
@@ -39,43 +40,18 @@ def _split(spark: SparkSession, data_dir: str, extra=("overall",)):
     )
 
 
-def _save(spark: SparkSession, model, vocab: list[str], weights: list[float], out: str | None, purpose: str) -> str:
-    root = out or new_work_dir(spark, purpose)
-    model.write().save(f"{root}/model")
-    spark.createDataFrame(list(zip(vocab, weights)), "term string, idf double").write.parquet(f"{root}/vocabulary")
-    return root
-
-
 def _dictionary_features(train: Corpus, test: Corpus, k: int) -> tuple[DataFrame, DataFrame, list[str], list[float]]:
     dictionary = train.dictionary(CELLS_TEXTBOOK, k)
     vocab, weights = vocabulary_weights(train.df(), dictionary, train.n)
     return tfidf_vectors(train.docs, vocab, weights), tfidf_vectors(test.docs, vocab, weights), vocab, weights
 
 
-def _all_term_features(train: Corpus, test: Corpus, min_df: int = 2) -> tuple[DataFrame, DataFrame, list[str], list[float]]:
-    """Unit-length TF-IDF over the training terms found in at least ``min_df`` training reviews
-    (at most ``MAX_VOCABULARY`` of them, the most frequent).
-
-    Scaling each review to unit length, rather than each feature to unit
-    variance, keeps thousands of rare terms from dominating the fit.
-    """
-    eligible = train.df().where((F.col("df") >= min_df) & (F.col("df") * 2 <= F.lit(train.n)))
-    # Like CountVectorizer's vocabSize: the most frequent terms, chosen by a distributed top-N.
-    terms = eligible.orderBy(F.col("df").desc(), F.col("term")).limit(MAX_VOCABULARY)
-    vocab, weights = vocabulary_weights(train.df(), terms, train.n)
-    unit = Normalizer(inputCol="raw", outputCol="features")
-
-    def vectors(docs: DataFrame) -> DataFrame:
-        return unit.transform(tfidf_vectors(docs, vocab, weights, out="raw")).drop("raw")
-
-    return vectors(train.docs), vectors(test.docs), vocab, weights
-
-
 def category_classifier(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, out: str | None = None) -> DataFrame:
     """Predict the category of later reviews from the standard-score dictionary's TF-IDF weights.
 
     A multinomial logistic regression over the dictionary terms; the
-    prediction is always a category seen in training.
+    prediction is always a category seen in training. The model is stored with
+    its vocabulary and the names of its classes.
     """
     train, test = _split(spark, data_dir)
     train_x, test_x, vocab, weights = _dictionary_features(train, test, k)
@@ -83,8 +59,11 @@ def category_classifier(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
     model = LogisticRegression(maxIter=60, regParam=0.001, elasticNetParam=0.0, family="multinomial").fit(
         labels.transform(train_x)
     )
-    _save(spark, model, vocab, weights, out, "category-model")
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
+    root = out or new_work_dir(spark, "category-model")
+    model.write().save(f"{root}/model")
+    names.write().save(f"{root}/category_names")
+    spark.createDataFrame(list(zip(vocab, weights)), "term string, idf double").write.parquet(f"{root}/vocabulary")
     scored = names.transform(model.transform(test_x))
     result = materialize(scored.select(*KEYS, "category", "predicted"), "category-predictions")
     train.release()
@@ -100,17 +79,17 @@ def sentiment_classifier(spark: SparkSession, data_dir: str, out: str | None = N
     """
     train, test = _split(spark, data_dir)
     label = F.when(F.col("overall") >= 4, "positive").when(F.col("overall") <= 2, "negative")
-    train_x, test_x, vocab, weights = _all_term_features(train, test)
-    train_x = train_x.withColumn("sentiment", label).where(F.col("sentiment").isNotNull())
-    test_x = test_x.withColumn("sentiment", label).where(F.col("sentiment").isNotNull())
+    train_x = train.docs.withColumn("sentiment", label).where(F.col("sentiment").isNotNull())
+    test_x = test.docs.withColumn("sentiment", label).where(F.col("sentiment").isNotNull())
     counts = {r.sentiment: r["count"] for r in train_x.groupBy("sentiment").count().collect()}
     total = sum(counts.values())
     balance = F.when(F.col("sentiment") == "positive", total / (2.0 * counts.get("positive", 1))).otherwise(
         total / (2.0 * counts.get("negative", 1))
     )
     train_x = train_x.withColumn("label", (F.col("sentiment") == "positive").cast("double")).withColumn("weight", balance)
-    model = LogisticRegression(maxIter=100, regParam=0.01, standardization=False, weightCol="weight").fit(train_x)
-    _save(spark, model, vocab, weights, out, "sentiment-model")
+    fit = LogisticRegression(maxIter=100, regParam=0.01, standardization=False, weightCol="weight")
+    model = Pipeline(stages=[hashed_tfidf(), fit]).fit(train_x)
+    model.write().save(f"{out or new_work_dir(spark, 'sentiment-model')}/model")
     scored = model.transform(test_x).withColumn(
         "predicted", F.when(F.col("prediction") == 1.0, "positive").otherwise("negative")
     )
@@ -123,10 +102,10 @@ def sentiment_classifier(spark: SparkSession, data_dir: str, out: str | None = N
 def rating_regression(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Predict the star rating of later reviews from their TF-IDF weights, clipped to 1..5."""
     train, test = _split(spark, data_dir)
-    train_x, test_x, vocab, weights = _all_term_features(train, test)
-    model = LinearRegression(labelCol="overall", maxIter=100, regParam=0.003, standardization=False).fit(train_x)
-    _save(spark, model, vocab, weights, out, "rating-model")
-    scored = model.transform(test_x).withColumn(
+    fit = LinearRegression(labelCol="overall", maxIter=100, regParam=0.003, standardization=False)
+    model = Pipeline(stages=[hashed_tfidf(), fit]).fit(train.docs)
+    model.write().save(f"{out or new_work_dir(spark, 'rating-model')}/model")
+    scored = model.transform(test.docs).withColumn(
         "predicted", F.least(F.lit(5.0), F.greatest(F.lit(1.0), F.col("prediction")))
     )
     result = materialize(scored.select(*KEYS, "overall", "predicted"), "rating-predictions")
@@ -138,13 +117,12 @@ def rating_regression(spark: SparkSession, data_dir: str, out: str | None = None
 def kmeans_review_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, clusters: int = CLUSTERS, seed: int = 7) -> DataFrame:
     """Cluster reviews by their unit-length TF-IDF vectors over the standard dictionary (k-means).
 
-    Reviews without a dictionary term have no direction and are left out.
+    Reviews without a dictionary term have a zero vector and go to the centre nearest to it.
     """
     corpus = review_corpus(spark, data_dir)
     dictionary = corpus.dictionary(CELLS_TEXTBOOK, k)
     vocab, weights = vocabulary_weights(corpus.df(), dictionary, corpus.n)
     vectors = tfidf_vectors(corpus.docs, vocab, weights)
-    vectors = vectors.where(F.exists(vector_to_array("features"), lambda x: x != 0))
     unit = Normalizer(inputCol="features", outputCol="unit").transform(vectors)
     model = KMeans(featuresCol="unit", k=clusters, seed=seed, maxIter=30).fit(unit)
     result = materialize(
@@ -154,10 +132,10 @@ def kmeans_review_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT_
     return result
 
 
-def topic_model_reviews(spark: SparkSession, data_dir: str, topics: int = TOPICS, seed: int = 7, vocabulary: int = 20_000) -> DataFrame:
+def topic_model_reviews(spark: SparkSession, data_dir: str, topics: int = TOPICS, seed: int = 7) -> DataFrame:
     """Latent topics (online LDA) over review term counts, and each review's topic mixture."""
     corpus = review_corpus(spark, data_dir)
-    counts = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocabulary, minDF=2.0).fit(corpus.docs)
+    counts = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=HASHED_FEATURES)
     docs = counts.transform(corpus.docs).where(F.size("tokens") > 0)
     model = LDA(featuresCol="counts", k=topics, seed=seed, maxIter=20, optimizer="online").fit(docs)
     mixture = model.transform(docs).select(*KEYS, "category", vector_to_array("topicDistribution").alias("topics"))

@@ -49,4 +49,5 @@ def test_stratified_sample_bounds(spark):
         expect = 0.01 * n_c
         assert got[category] >= 1
         assert abs(got[category] - expect) <= 3 * math.sqrt(expect) + 1 or got[category] == 1
-    assert sample.distinct().count() <= sample.count()
+    keys = ["asin", "unixReviewTime", "reviewerID", "category"]
+    assert sample.select(keys).exceptAll(read_reviews(spark, folder).select(keys)).isEmpty()

@@ -6,6 +6,8 @@ import math
 import os
 
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.feature import IndexToString
 from pyspark.sql import functions as F
 
 from termsift.plans import models
@@ -26,7 +28,10 @@ def test_category_classifier_beats_majority(spark, folder, tmp_path):
     accuracy = sum(r.category == r.predicted for r in rows) / len(rows)
     baseline = sum(r.category == majority for r in rows) / len(rows)
     assert accuracy >= 0.6 and accuracy > baseline
-    assert os.path.isdir(tmp_path / "model" / "model") and os.path.isdir(tmp_path / "model" / "vocabulary")
+    assert os.path.isdir(tmp_path / "model" / "vocabulary")
+    names = IndexToString.load(str(tmp_path / "model" / "category_names"))
+    model = LogisticRegressionModel.load(str(tmp_path / "model" / "model"))
+    assert len(names.getLabels()) == model.numClasses and {r.predicted for r in rows} <= set(names.getLabels())
 
 
 def test_sentiment_balanced_accuracy(spark, folder):

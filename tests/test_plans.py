@@ -31,7 +31,8 @@ def test_top_k_uses_a_group_limit(corpus):
 def test_dictionary_is_broadcast_in_the_semi_join(corpus):
     postings = corpus.postings()
     chosen = selection.select_postings(postings, corpus.dictionary(CELLS_COMPAT, 200))
-    assert "BroadcastHashJoin" in plan(chosen) or "BroadcastExchange" in plan(chosen)
+    assert "BroadcastHashJoin" in plan(chosen)
+    assert plan(chosen).count("WindowGroupLimit") == 0  # the selection ran once, before the join
 
 
 def test_counting_terms_adds_no_shuffle(corpus):

@@ -85,4 +85,5 @@ def test_minhash_finds_near_copies(spark, tmp_path):
     pairs = {(r.doc_key_a, r.doc_key_b): r.jaccard for r in similarity.minhash_similar_reviews(spark, folder, threshold=0.8).collect()}
     assert ("A;1;u", "A;2;u") in pairs and ("A;2;u", "A;3;u") in pairs
     assert ("A;1;u", "A;3;u") not in pairs
+    assert pairs[("B;4;u", "B;5;u")] == pairs[("B;4;u", "B;6;u")] == 1.0 and len(pairs) == 4
     assert all(j >= 0.8 for j in pairs.values())
