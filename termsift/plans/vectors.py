@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termsift.functions.chi2 import CELLS_COMPAT
-from termsift.functions.keys import full_doc_key
+from termsift.functions.keys import full_doc_key, utc_day
 from termsift.operators import selection
 from termsift.operators.vectors import document_vectors, empty_vector
 from termsift.plans.corpus import DEFAULT_K, Corpus, review_corpus
@@ -130,6 +130,26 @@ def requested_vectors(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, un
     return result
 
 
+def selected_vectors_by_request_day(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Per UTC day and scope: requests, the vectors returned for them, and the entries of those vectors."""
+    requests = read_table(spark, data_dir, "vector_requests").select(
+        utc_day(F.unix_seconds("requested_at")).alias("day"), "scope", "doc_key")
+    corpus = review_corpus(spark, data_dir)
+    keys = _full_keys(corpus)
+    matched = keys.join(requests.select("doc_key").distinct(), "doc_key", "left_semi")
+    answered = _with_vectors(matched, *_lookup_vectors(corpus, corpus.postings(shared=True), matched, k))
+    sizes = answered.groupBy("doc_key").agg(
+        F.count(F.lit(1)).alias("vectors"), F.sum(F.size("full")).alias("full"), F.sum(F.size("selected")).alias("selected"))
+    entries = F.when(F.col("scope") == "selected", F.col("selected")).otherwise(F.col("full"))
+    counted = requests.join(sizes, "doc_key", "left").groupBy("day", "scope").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum("vectors"), F.lit(0)).alias("vectors"),
+        F.coalesce(F.sum(entries), F.lit(0)).alias("entries"))
+    result = materialize(counted, "request-days")
+    corpus.release()
+    return result
+
+
 def hot_product_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full vectors of every review of the most reviewed product (ties: smallest asin)."""
     corpus = review_corpus(spark, data_dir, carry=("doc_key", "category", "asin", "reviewerID", "unixReviewTime"))
