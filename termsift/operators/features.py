@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import IDF, CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
@@ -33,12 +33,17 @@ def vocabulary_weights(df: DataFrame, terms: DataFrame, n: int, kind: str = IDF_
     return vocab, weights
 
 
-def tfidf_vectors(docs: DataFrame, vocab: list[str], weights: list[float], tokens: str = "tokens", out: str = "features") -> DataFrame:
-    """Add ``out``: sparse ``tf * idf`` over ``vocab``; terms outside it are ignored."""
-    counts = CountVectorizerModel.from_vocabulary(vocab, inputCol=tokens, outputCol="_counts")
-    scale = ElementwiseProduct(scalingVec=Vectors.dense(weights or [0.0]), inputCol="_counts", outputCol=out)
-    return scale.transform(counts.transform(docs)).drop("_counts")
+def tfidf_stages(vocab: list[str], weights: list[float], tokens: str = "tokens", out: str = "features") -> list[Transformer]:
+    """Transformers that add ``out``: sparse ``tf * idf`` over ``vocab``; terms outside it are ignored."""
+    return [
+        CountVectorizerModel.from_vocabulary(vocab, inputCol=tokens, outputCol="_counts"),
+        ElementwiseProduct(scalingVec=Vectors.dense(weights or [0.0]), inputCol="_counts", outputCol=out),
+    ]
+
 
+def tfidf_vectors(docs: DataFrame, vocab: list[str], weights: list[float], tokens: str = "tokens", out: str = "features") -> DataFrame:
+    """``docs`` with the vectors of :func:`tfidf_stages`."""
+    return PipelineModel(tfidf_stages(vocab, weights, tokens, out)).transform(docs).drop("_counts")
 
 
 def hashed_tfidf(tokens: str = "tokens", out: str = "features") -> Pipeline:

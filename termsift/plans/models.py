@@ -8,7 +8,7 @@ stored together with the features it reads.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer
@@ -18,10 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.functions.chi2 import CELLS_TEXTBOOK
-from termsift.operators.features import HASHED_FEATURES, hashed_tfidf, tfidf_vectors, vocabulary_weights
+from termsift.operators.features import HASHED_FEATURES, hashed_tfidf, tfidf_stages, tfidf_vectors, vocabulary_weights
+from termsift.operators.tokens import document_tokens
 from termsift.plans.corpus import DEFAULT_K, Corpus, corpus_from_reviews, review_corpus, stop_words
 from termsift.session import materialize, new_work_dir
-from termsift.sources.reviews import read_reviews
+from termsift.sources.feed import parsed_lines, string_field
+from termsift.sources.reviews import read_reviews, with_row_id
+from termsift.sources.tables import read_table
 
 SPLIT_SECONDS = 1_451_606_400  # 2016-01-01T00:00:00Z
 KEYS = ("asin", "unixReviewTime", "reviewerID")
@@ -71,6 +74,36 @@ def category_classifier(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
     return result
 
 
+def store_category_model(spark: SparkSession, data_dir: str, out: str, k: int = DEFAULT_K) -> None:
+    """Fit the category of all reviews on their dictionary terms; the stored model maps tokens to category names."""
+    corpus = review_corpus(spark, data_dir)
+    vocab, weights = vocabulary_weights(corpus.df(), corpus.dictionary(CELLS_TEXTBOOK, k), corpus.n)
+    known = corpus.docs.where("category is not null")
+    labels = StringIndexer(inputCol="category", outputCol="label", stringOrderType="frequencyDesc").fit(known)
+    features = tfidf_stages(vocab, weights)
+    fit = LogisticRegression(maxIter=60, regParam=0.001, family="multinomial")
+    model = fit.fit(PipelineModel(features).transform(labels.transform(known)))
+    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
+    PipelineModel([*features, model, names]).write().save(out)
+    corpus.release()
+
+
+def categorize_feed_reviews(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """``(source_file, line_no, category, predicted)`` of every feed line with a review text, with or without a category.
+
+    ``model`` is the path of a stored category model; without it, one is fitted on the reviews and stored first.
+    """
+    if model is None:
+        model = new_work_dir(spark, "feed-category-model")
+        store_category_model(spark, data_dir, model)
+    lines = parsed_lines(with_row_id(read_table(spark, data_dir, "review_lines")))
+    texts = lines.where("reason is null or reason = 'missing_category'").select(
+        "row_id", "source_file", "line_no",
+        string_field(F.col("_v"), "category").alias("category"), string_field(F.col("_v"), "reviewText").alias("text"))
+    labelled = PipelineModel.load(model).transform(document_tokens(texts, stop_words(spark, data_dir)))
+    return labelled.select("source_file", "line_no", "category", "predicted")
+
+
 def sentiment_classifier(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Tell positive (4-5 stars) from negative (1-2 stars) reviews; 3-star reviews are left out.
 

@@ -57,3 +57,12 @@ def test_clusters_and_topics_cover_reviews(spark, small_dir):
     assert clusters and all(0 <= r.cluster < 5 for r in clusters)
     topics = models.topic_model_reviews(spark, small_dir, topics=3).collect()
     assert topics and all(abs(sum(r.topics) - 1.0) < 1e-6 for r in topics)
+
+
+def test_stored_model_labels_the_feed(spark, folder):
+    rows = models.categorize_feed_reviews(spark, folder).collect()
+    shares = spark.read.parquet(f"{folder}/reviews.parquet").groupBy("category").count().orderBy(F.desc("count")).collect()
+    known = [r for r in rows if r.category is not None]
+    accuracy = sum(r.category == r.predicted for r in known) / len(known)
+    assert accuracy >= 0.6 and accuracy > sum(r.category == shares[0].category for r in known) / len(known)
+    assert {r.predicted for r in rows} <= {r.category for r in shares} and len(known) < len(rows)

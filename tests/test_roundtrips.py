@@ -27,10 +27,12 @@ def test_index_roundtrip_keeps_every_posting(spark, small_dir, tmp_path):
     assert back.exceptAll(flat).count() == 0 and flat.exceptAll(back).count() == 0
 
 
-def test_index_splits_very_long_posting_lists(spark, small_dir):
+def test_index_has_one_row_per_term(spark, small_dir):
     corpus = review_corpus(spark, small_dir)
-    index = tfidf.inverted_index(corpus.all_postings(), corpus.n, block_postings=3)
-    assert index.groupBy("term").count().where(F.col("count") > 1).count() > 0
+    index = tfidf.inverted_index(corpus.all_postings(), corpus.n)
+    sizes = {(r.term, r.df) for r in index.select("term", "df").collect()}
+    assert index.count() == len(sizes) == corpus.df().count()  # from terms seen once to those in most reviews
+    assert {df for _, df in sizes} >= {1} and max(df for _, df in sizes) > corpus.n / 4
     assert index.select(F.explode("postings")).count() == corpus.postings().count()
 
 
