@@ -3,7 +3,9 @@
 Two zstandard dictionaries hold pieces of texts labelled good and bad. A
 document is compressed in blocks against each of them; the difference of the
 two sizes, relative to the text's own size, is turned into a probability by
-a logistic fit on labelled documents that are in neither dictionary.
+a logistic fit on labelled documents that are in neither dictionary. The
+labelled documents are cut in two halves, and each half has its turn as
+dictionaries and as fit; a document's score is the mean of both models.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from termsift.session import materialize
 from termsift.sources.tables import read_table
 
-#: Labelled documents drawn per class, in the order of a hash of their ids; half feed a dictionary, half the fit.
+#: Labelled documents drawn per class, in the order of a hash of their ids; each half feeds dictionaries once and a fit once.
 SAMPLE_DOCS = 4096
 #: Characters of one dictionary piece, and the most pieces taken from a document.
 PIECE_CHARS, PIECES = 1024, 4
@@ -74,8 +76,8 @@ def _logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
     return tuple(float(b) for b in beta / np.r_[1, scale])
 
 
-def fit(documents: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, text: str = "text") -> QualityModel:
-    """Fit on at most ``2 * sample_docs`` labelled documents; ``labels`` holds ``doc_id`` and ``quality`` (0 or 1).
+def fit(documents: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, text: str = "text") -> tuple[QualityModel, ...]:
+    """One model per half of at most ``2 * sample_docs`` labelled documents; ``labels`` holds ``doc_id`` and ``quality`` (0 or 1).
 
     Other or null labels are passed over. Class shares come from all labels. With one class only, every text
     gets that class's share as its score; without any label, 0.5.
@@ -88,11 +90,20 @@ def fit(documents: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS,
     chosen = F.broadcast(drawn[0].unionByName(drawn[1]))  # at most twice sample_docs ids
     texts = documents.select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("_text"))
     sample = materialize(texts.join(chosen, "doc_id").select("_text", "_label"), "quality-sample")
-    # Copies of a text fall on the same side.
-    for_fit = F.pmod(F.xxhash64("_text"), F.lit(2)) == 1
-
+    # Copies of a text fall into the same half.
+    half = F.pmod(F.xxhash64("_text"), F.lit(2))
+    models = [_fit_half(sample.where(half == number), sample.where(half != number), counts) for number in (0, 1)]
+    found = tuple(model for model in models if model is not None)
+    if found:
+        return found
+    share = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
+    return (QualityModel(b"", b"", (float(np.log(share / (1 - share))), 0.0, 0.0, 0.0)),)
+
+
+def _fit_half(for_words: DataFrame, for_fit: DataFrame, counts: dict[int, int]) -> QualityModel | None:
+    """Dictionaries from one half of the sample and weights from the other; none if a class has no text to learn from."""
     span = F.greatest(F.length("_text") - PIECE_CHARS, F.lit(0)) + 1
-    pieces = sample.where(~for_fit).select("_label", F.explode(F.transform(
+    pieces = for_words.select("_label", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(PIECES - 1)),
         lambda i: F.substring("_text", (F.pmod(F.xxhash64("_text", i), span) + 1).cast("int"), F.lit(PIECE_CHARS)),
     )).alias("piece")).distinct()
@@ -102,12 +113,10 @@ def fit(documents: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS,
             DICTIONARY_BYTES // PIECE_CHARS).collect()
         contents.append("\n".join(row["piece"] for row in rows).encode()[:DICTIONARY_BYTES])
     good, bad = contents
-    if len(counts) < 2 or min(len(good), len(bad)) < 8:
-        total = sum(counts.values())
-        share = (counts.get(1, 0) + 0.5) / (total + 1)
-        return QualityModel(b"", b"", (float(np.log(share / (1 - share))), 0.0, 0.0, 0.0))
+    if min(len(good), len(bad)) < 8:
+        return None
 
-    rows = sample.where(for_fit).select("_label", _features_of(good, bad)(F.col("_text")).alias("f")).collect()
+    rows = for_fit.select("_label", _features_of(good, bad)(F.col("_text")).alias("f")).collect()
     y = np.array([row["_label"] for row in rows], float)
     if len(set(y.tolist())) < 2:
         return QualityModel(good, bad, (0.0, 100.0, 0.0, 0.0))
@@ -126,18 +135,22 @@ def _features_of(good: bytes, bad: bytes):
     return features
 
 
-def scorer(model: QualityModel):
-    """A function of a text column: the probability that the text is good. Null counts as empty."""
+def scorer(models: tuple[QualityModel, ...]):
+    """A function of a text column: the probability that the text is good, as the mean over ``models``.
+
+    Null counts as empty.
+    """
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            if not model.good:
-                values = np.zeros((len(batch), 3))
-            else:
-                values = size_features([v or b"" for v in batch.cast(pa.large_binary()).to_pylist()], model.good, model.bad)
-            logit = model.weights[0] + values @ np.array(model.weights[1:])
-            yield pa.array(1 / (1 + np.exp(-np.clip(logit, -500, 500))))
+            texts = [text or b"" for text in batch.cast(pa.large_binary()).to_pylist()]
+            total = np.zeros(len(texts))
+            for model in models:
+                values = size_features(texts, model.good, model.bad) if model.good else np.zeros((len(texts), 3))
+                logit = model.weights[0] + values @ np.array(model.weights[1:])
+                total += 1 / (1 + np.exp(-np.clip(logit, -500, 500)))
+            yield pa.array(total / len(models))
 
     return score
 
@@ -151,6 +164,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document; the model learns from labels outside the held-out quarter only."""
     documents = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
-    model = fit(documents, labels)
-    scored = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), scorer(model)(F.col("text")).alias("score"))
+    models = fit(documents, labels)
+    scored = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), scorer(models)(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))
