@@ -1,9 +1,7 @@
-"""Tables written from micro-batches so that a restarted stream never loses or repeats rows.
+"""A table written from micro-batches so that a restarted stream never loses or repeats rows.
 
 ``BatchTable`` keeps one committed attempt per batch id: a batch replayed
 after a restart finds its committed attempt and writes nothing.
-``SnapshotTable`` holds whole-table versions, one per batch; readers take the
-newest committed version, so a half-written version is never read.
 """
 
 from __future__ import annotations
@@ -40,37 +38,3 @@ class BatchTable:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
-
-
-class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _version(self, batch_id: int) -> str:
-        return f"{self.root}/v={batch_id:012d}"
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        folder = self._version(batch_id)
-        if storage.completed_attempt(self.spark, folder) is None:
-            rows.write.parquet(storage.new_attempt(folder))
-
-    def latest(self) -> str | None:
-        for name in reversed(storage.children(self.spark, self.root)):
-            if name.startswith("v="):
-                done = storage.completed_attempt(self.spark, f"{self.root}/{name}")
-                if done:
-                    return done
-        return None
-
-    def read(self, schema: str) -> DataFrame:
-        path = self.latest()
-        if path is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
-
-    def merge(self, updates: DataFrame, keys: list[str], batch_id: int, schema: str) -> None:
-        """New version = previous rows whose keys were not updated, plus the updated rows."""
-        previous = self.read(schema)
-        kept = previous.join(updates.select(*keys), keys, "left_anti")
-        self.write(kept.unionByName(updates.select(*previous.columns)), batch_id)
