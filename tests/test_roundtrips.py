@@ -50,6 +50,17 @@ def test_top_terms_lines_keep_odd_category_names(spark, tmp_path):
     assert back == sorted((r.category, r.term) for r in top.collect())
 
 
+def test_line_breaks_in_category_names_come_back(spark, tmp_path):
+    # Made-up names that would split their line, or that look like an escaped one.
+    names = ["Home\nGarden", "a\\n\r\nb\tc", "\\nPlain", "back\\slash", "\\"]
+    top = spark.createDataFrame([(name, 1, "rake") for name in names], "category string, rank int, term string")
+    path = str(tmp_path / "top")
+    write_lines(top_terms_lines(top), path)
+    lines = [r.value for r in spark.read.text(path).collect()]
+    assert len(lines) == len(names) and "back\\slash\trake " in lines
+    assert sorted(r.category for r in read_top_terms_lines(spark, path).collect()) == sorted(names)
+
+
 def test_dictionary_line_roundtrip_and_empty(spark, tmp_path):
     terms = spark.createDataFrame([("zeta",), ("alpha",), ("émile",), ("beta",)], "term string")
     path = str(tmp_path / "dict")
