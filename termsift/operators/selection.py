@@ -36,7 +36,11 @@ def frequency_counts(tf: DataFrame, n: int, kind: str = IDF_FLOOR, label: str =
     a term's document frequency is the sum over its classes. No join or shuffle
     sees single documents, however frequent a term is.
     """
-    counts = tf.groupBy(label, "term").agg(F.count(F.lit(1)).alias("a"))
+    return weighted_counts(tf.groupBy(label, "term").agg(F.count(F.lit(1)).alias("a")), n, kind, label)
+
+
+def weighted_counts(counts: DataFrame, n: int, kind: str = IDF_FLOOR, label: str = "category") -> DataFrame:
+    """Add ``df`` to ``(category, term, a)`` rows, for terms whose weight is positive among ``n`` documents."""
     df = counts.groupBy("term").agg(F.sum("a").alias("df")).where(positive_weight(n, F.col("df"), kind))
     return counts.join(df, "term").select(label, "term", "df", "a")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from termsift.plans.indexing_sql import DOCS_CTE, tokens_cte, with_ctes
+from termsift.plans.indexing_sql import DOCS_CTE, SELECT_TOP_TERMS, selection_sql, tokens_cte, with_ctes
 
 
 def _str(name: str) -> str:
@@ -104,3 +104,11 @@ lists AS (
   FROM postings JOIN keyed USING (row_id) GROUP BY term
 )
 SELECT term, df, list_sort(coalesce(postings, [])) AS postings FROM dfs LEFT JOIN lists USING (term)"""
+
+SELECTION_REFRESH = f"""
+WITH before AS ({SELECT_TOP_TERMS}),
+after AS ({selection_sql(PARSED_CTE + "," + COMBINED_DOCS_CTE)}
+  SELECT category, rank, term FROM top_compat
+)
+SELECT category, term, CASE WHEN b.rank IS NULL THEN 'added' ELSE 'dropped' END AS change, coalesce(a.rank, b.rank) AS rank
+FROM before b FULL JOIN after a USING (category, term) WHERE b.rank IS NULL OR a.rank IS NULL"""

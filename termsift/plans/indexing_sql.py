@@ -163,6 +163,21 @@ TOP_TERMS_TEXTBOOK = SELECTION + "\nSELECT category, rank, term, chi2 FROM top_t
 MERGE_DICTIONARY = SELECTION + "\nSELECT term FROM dict_compat"
 DICTIONARY_TEXTBOOK = SELECTION + "\nSELECT term FROM dict_textbook"
 
+RELATED_TERMS = SELECTION + """,
+held AS (SELECT row_id, term FROM tf JOIN dict_textbook USING (term)),
+sizes AS (SELECT term, count(*) AS n FROM held GROUP BY term),
+pairs AS (
+  SELECT a.term, b.term AS related, count(*) AS shared
+  FROM held a JOIN held b ON a.row_id = b.row_id AND a.term <> b.term GROUP BY ALL
+),
+scored AS (
+  SELECT p.*, shared / (x.n + y.n - shared) AS overlap
+  FROM pairs p JOIN sizes x ON x.term = p.term JOIN sizes y ON y.term = p.related
+)
+SELECT term, CAST(rank AS INTEGER) AS rank, related, shared, overlap FROM (
+  SELECT *, row_number() OVER (PARTITION BY term ORDER BY overlap DESC, related ASC) AS rank FROM scored
+) WHERE rank <= 10"""
+
 FILTER_INDEX = SELECTION + """,
 lists AS (
   SELECT term, any_value(df) AS df,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termsift.functions.chi2 import CELLS_COMPAT, CELLS_TEXTBOOK
 from termsift.operators import selection
 from termsift.operators.sampling import stratified_sample
+from termsift.operators.tfidf import term_frequencies
 from termsift.plans.corpus import DEFAULT_K, Corpus, corpus_from_reviews, review_corpus, stop_words
 from termsift.plans.indexing import KEY_COLUMNS
 from termsift.session import materialize
@@ -73,19 +74,17 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stop word: tokens it removes (``hits``) and review rows containing it (``documents``).
 
-    With a list of bounded size, each row keeps only its stop-word tokens
-    through a hash-set test before anything is exploded or shuffled.
+    Tokens are counted inside each row and then summed per word, so a word's
+    rows combine in every task before the shuffle. With a list of bounded size,
+    all other tokens are dropped first.
     """
     words = stop_words(spark, data_dir)
     docs = document_tokens(review_documents(read_reviews(spark, data_dir)), None)
     inline = inline_words(words)
     if inline is not None:
-        hits = docs.select("row_id", F.explode_outer(F.filter("tokens", lambda t: t.isin(inline))).alias("word"))
-        hits = hits.where(F.col("word").isNotNull())
-    else:
-        hits = docs.select("row_id", F.explode("tokens").alias("word")).join(words, "word", "left_semi")
-    per_doc = hits.groupBy("word", "row_id").agg(F.count(F.lit(1)).alias("_n"))
-    counted = per_doc.groupBy("word").agg(F.sum("_n").alias("hits"), F.count(F.lit(1)).alias("documents"))
+        docs = docs.withColumn("tokens", F.filter("tokens", lambda t: t.isin(inline)))
+    per_doc = term_frequencies(docs, carry=())
+    counted = per_doc.groupBy(F.col("term").alias("word")).agg(F.sum("tf").alias("hits"), F.count(F.lit(1)).alias("documents"))
     return (
         words.join(counted, "word", "left")
         .select("word", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termsift.functions.chi2 import CELLS_COMPAT, CELLS_TEXTBOOK
@@ -93,3 +93,30 @@ def filter_index(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, out: st
     write_index(tfidf.inverted_index(kept, corpus.n), path)
     corpus.release()
     return read_index(spark, path)
+
+
+def related_terms(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, most: int = 10) -> DataFrame:
+    """Per term of the standard dictionary, the ``most`` other ones that share most of its documents.
+
+    ``overlap`` is the number of documents with both terms over those with either. Pairs are formed inside each
+    document, from dictionary terms only, and counted in each task before the shuffle: no more rows leave a task
+    than the dictionary has pairs.
+    """
+    corpus = review_corpus(spark, data_dir)
+    found = selection.select_postings(corpus.tf(), corpus.dictionary(CELLS_TEXTBOOK, k)).select("row_id", "term")
+    sets = materialize(found.groupBy("row_id").agg(F.array_sort(F.collect_set("term")).alias("terms")), "selected-terms")
+    corpus.release()
+
+    documents = sets.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    firsts = sets.select("terms", F.posexplode("terms").alias("_at", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("terms", F.col("_at") + 2, F.size("terms"))).alias("b"))
+    shared = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    scored = (
+        shared.join(documents.select(F.col("term").alias("a"), F.col("n").alias("_a")), "a")
+        .join(documents.select(F.col("term").alias("b"), F.col("n").alias("_b")), "b")
+        .withColumn("overlap", F.col("shared") / (F.col("_a") + F.col("_b") - F.col("shared")))
+    )
+    both = scored.select(F.inline(F.array(*(
+        F.struct(F.col(x).alias("term"), F.col(y).alias("related"), "shared", "overlap") for x, y in ("ab", "ba")))))
+    rank = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("overlap"), "related"))
+    return both.withColumn("rank", rank).where(F.col("rank") <= most).select("term", "rank", "related", "shared", "overlap")
