@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import itertools
 import random
+from fractions import Fraction
 
 import pytest
 
 from termsift.operators.components import connected_components
-from termsift.operators.similarity import near_duplicate_groups
+from termsift.operators.similarity import near_duplicate_groups, similar_set_pairs
 from termsift.plans import similarity
 from termsift.plans.corpus import review_corpus
 from tests.fixtures import write_reviews
@@ -68,6 +69,23 @@ def test_matches_brute_force(spark, request, fixture):
     assert spark_groups(corpus.docs) == brute_force_groups(rows)
 
 
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
+def test_pairs_of_all_lengths(spark, threshold):
+    # Made-up sets of 1 to 60 common words, each with a few changed copies.
+    rng = random.Random(7)
+    words = [f"w{i:02}" for i in range(70)]
+    sets = set()
+    for size in range(1, 61):
+        first = rng.sample(words, size)
+        for changes in (0, 0, 1, 1, size // 10, size // 8, size // 5):
+            sets.add(frozenset(first[changes:] + rng.sample(words, changes)))
+    rows = [(i, sorted(terms), len(terms)) for i, terms in enumerate(sorted(sets, key=sorted))]
+    found = similar_set_pairs(spark.createDataFrame(rows, "rep long, terms array<string>, size int"), threshold)
+    want = {(a[0], b[0]) for a, b in itertools.combinations(rows, 2)
+            if len(set(a[1]) & set(b[1])) >= threshold * len(set(a[1]) | set(b[1]))}
+    assert {tuple(row) for row in found.collect()} == want and len(want) > 100
+
+
 def test_components_follow_chains(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (10, 11), (4, 3)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
