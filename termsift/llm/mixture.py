@@ -1,10 +1,11 @@
 """Mixing sources to target weights, in blocks of equal length.
 
 Each source's documents are laid end to end, in the order of their ids within
-hash buckets, and cut into blocks of a fixed number of words. Every output
-shard draws how many blocks it takes from each source. A source's draws are
-numbered through all shards, and a pseudorandom permutation of its blocks
-turns numbers into blocks: none comes twice before all came once.
+hash buckets, and cut into blocks of a fixed number of words. Each source gets
+as many slots of the output as bring it to its target, spread evenly over all
+shards. A source's slots are numbered through all shards, and a pseudorandom
+permutation of its blocks turns numbers into blocks: none comes twice before
+all came once.
 """
 
 from __future__ import annotations
@@ -99,48 +100,48 @@ def _laid_out(docs: DataFrame, text: str, seed: int, block: int) -> tuple[DataFr
     return placed.drop("_base", "_within"), sources
 
 
-def draws(spark: SparkSession, sources: list[dict], block: int = BLOCK_WORDS, shard: int = SHARD_BLOCKS, seed: int = SEED) -> DataFrame:
+def slots_of(sources: list[dict]) -> np.ndarray:
+    """Slots per source: as many as its average block needs to reach its target.
+
+    The last block of a source is shorter than the others, and a small source may have no other. Fractions of a
+    slot are carried from source to source, so that the mix as a whole keeps its length.
+    """
+    wanted = np.array([s["target"] / s["size"] * s["blocks"] if s["size"] else 0.0 for s in sources])
+    whole = np.floor(wanted + 1e-9)
+    carried = np.floor(np.cumsum(np.maximum(wanted - whole, 0.0)) + 0.5)
+    return (whole + np.diff(carried, prepend=0.0)).astype(np.int64)
+
+
+def draws(spark: SparkSession, sources: list[dict], shard: int = SHARD_BLOCKS, seed: int = SEED) -> DataFrame:
     """``(slot, _source, _block)``: the block of each slot of the mix, slots in the order of the output.
 
-    Per shard, each source gets the whole part of its expected number of slots, and the remaining slots are
-    drawn from a multinomial of the fractions. Draws beyond the permitted passes over a source stay empty.
+    A source's slots are spread evenly over the shards from a random start, so each shard holds its expected
+    number, rounded up or down, and all shards together hold exactly the source's slots.
     """
-    wanted = np.array([s["target"] / block for s in sources])
-    slots = round(float(wanted.sum()))
-    share = wanted / max(wanted.sum(), 1e-9)
+    slots = slots_of(sources)
+    shards = ceil(int(slots.sum()) / shard)
+    starts = np.random.default_rng(seed).integers(0, max(shards, 1), len(sources))
     blocks = [s["blocks"] for s in sources]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for number in batch.column(0).to_pylist():
-                size = min(shard, slots - number * shard)
-                expected = size * share
-                counts = np.floor(expected).astype(np.int64)
-                left, rest = size - int(counts.sum()), expected - counts
-                if left > 0:
-                    counts += np.random.default_rng([seed, number]).multinomial(left, rest / rest.sum())
-                starts = np.cumsum(counts) - counts
-                rows += [(number, i, int(n), number * shard + int(starts[i])) for i, n in enumerate(counts) if n]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["shard", "_source", "n", "slot"])
-
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for source, n, slot, first in zip(*(column.to_pylist() for column in batch.columns)):
-                size = blocks[source]
-                number = np.arange(first, min(first + n, MOST_PASSES * size))
-                found = np.empty(len(number), np.int64)
-                for turn in range(MOST_PASSES):
-                    now = number // size == turn
-                    found[now] = permuted(number[now] % size, size, (seed * 1000 + turn) * 1_000_003 + source)
+            for shard_number in batch.column(0).to_pylist():
+                first, after = ((slots * n + starts) // shards for n in (shard_number, shard_number + 1))
+                used = np.flatnonzero(after > first)
+                found = [np.empty(0, np.int64)]
+                for source in used.tolist():
+                    size = blocks[source]
+                    number = np.arange(first[source], after[source])
+                    for turn in range(number[0] // size, number[-1] // size + 1):
+                        now = number[number // size == turn] % size
+                        found.append(permuted(now, size, (seed * 1000 + int(turn)) * 1_000_003 + source))
+                places = np.concatenate(found)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(slot + np.arange(len(number))), pa.array(np.full(len(number), source, np.int32)), pa.array(found)],
+                    [pa.array(int(first.sum()) + np.arange(len(places))),
+                     pa.array(np.repeat(used, (after - first)[used]).astype(np.int32)), pa.array(places)],
                     ["slot", "_source", "_block"])
 
-    counts = spark.range(ceil(slots / shard)).mapInArrow(count, "shard long, _source long, n long, slot long")
-    before = Window.partitionBy("_source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = counts.select("_source", "n", "slot", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    return numbered.mapInArrow(place, "slot long, _source int, _block long")
+    return spark.range(shards).mapInArrow(place, "slot long, _source int, _block long")
 
 
 def mixed_words(docs: DataFrame, text: str = "text", block: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
@@ -149,7 +150,7 @@ def mixed_words(docs: DataFrame, text: str = "text", block: int = BLOCK_WORDS, s
     Sources are weighted in the order of their names, null last. A null text has no words. Reruns agree.
     """
     placed, sources = _laid_out(docs.select("doc_id", "source", F.col(text).alias("_text")), "_text", seed, block)
-    used = draws(docs.sparkSession, sources, block, seed=seed).groupBy("_source", "_block").agg(F.count(F.lit(1)).alias("_times"))
+    used = draws(docs.sparkSession, sources, seed=seed).groupBy("_source", "_block").agg(F.count(F.lit(1)).alias("_times"))
     last = F.col("_first") + F.col("_size") - 1
     covered = F.when(F.col("_size") > 0, F.sequence(F.floor(F.col("_first") / block), F.floor(last / block)))
     pieces = placed.drop("_text", "source").withColumn("_block", F.explode_outer(covered))
@@ -188,7 +189,7 @@ def mixed_blocks(docs: DataFrame, text: str = "text", block: int = BLOCK_WORDS,
     blocks = pieces.withColumn("_block", F.floor(F.col("_first") / block) + F.col("_n")).groupBy("_source", "_block").agg(
         F.array_join(F.array_sort(F.collect_list(F.struct("_first", "_piece")))["_piece"], "\n\n").alias("text"),
         F.when(F.min("lang") == F.max("lang"), F.min("lang")).alias("lang"), F.first("source").alias("source"))
-    return draws(docs.sparkSession, sources, block, seed=seed).join(blocks, ["_source", "_block"]).select("slot", "text", "lang", "source")
+    return draws(docs.sparkSession, sources, seed=seed).join(blocks, ["_source", "_block"]).select("slot", "text", "lang", "source")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,3 +51,22 @@ def test_blocks_hold_the_words_taken(spark):
     assert sum(words.values()) == sum(taken.values())
     assert all(sum(words[f"d{i}w{k}"] for k in range(300)) == taken[i] for i in (1, 7, 40, 399))
     assert len({row.slot for row in blocks}) == len(blocks) and max(len(row.text.split()) for row in blocks) == 16
+
+
+def test_small_sources_reach_their_targets(spark):
+    rows = [(0, "w " * 30_000, "large")]
+    rows += [(i, "w " * (130 if i % 4 == 0 else 20), f"site{i}") for i in range(1, 81)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {row.doc_id: row for row in mixture.mixed_words(docs).collect()}
+    assert all(got[i].taken == got[i].target == 2 * got[i]["size"] for i in range(1, 81))
+    assert abs(got[0].taken - got[0].target) <= mixture.BLOCK_WORDS
+
+
+def test_shards_share_out_all_slots(spark):
+    sizes, targets = [1000, 3, 17, 0, 16, 5], [1234.0, 6.0, 34.0, 0.0, 8.0, 2.5]
+    sources = [{"size": s, "target": t, "blocks": -(-s // 16)} for s, t in zip(sizes, targets)]
+    rows = mixture.draws(spark, sources, shard=9).collect()
+    times = Counter((row._source, row._block) for row in rows)
+    assert sorted(row.slot for row in rows) == list(range(len(rows)))
+    assert {times[1, 0], times[2, 0], times[2, 1]} == {2} and times[4, 0] + times[5, 0] == 1
+    assert {times[0, i] for i in range(63)} == {1, 2} and sum(times[0, i] for i in range(63)) in (77, 78)
