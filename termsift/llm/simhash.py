@@ -192,6 +192,13 @@ def fingerprint_links(prints: DataFrame, distance: int = 4) -> DataFrame:
     return sorted_rows.mapInArrow(compare, "a long, b long").distinct()
 
 
+def _grouped(distinct: DataFrame, distance: int) -> DataFrame:
+    """``(fingerprint, _first, _group)``: the distinct fingerprints with the group that each belongs to."""
+    groups = connected_components(fingerprint_links(distinct, distance))
+    return distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "_first", F.coalesce("component", "fingerprint").alias("_group"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, text: str = "text") -> DataFrame:
     """``(doc_id, fingerprint, component_id)``: the smallest ``doc_id`` reachable over links of close fingerprints.
 
@@ -199,16 +206,27 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, text:
     other. Rows without a ``doc_id`` are compared too, but never name a component unless all its ids are null.
     """
     prints = materialize(fingerprints(docs, shingle, text), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("_first"))
-    groups = connected_components(fingerprint_links(distinct, distance))
-    grouped = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "_first", F.coalesce("component", "fingerprint").alias("_group")
-    )
+    grouped = _grouped(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("_first")), distance)
     names = grouped.groupBy("_group").agg(F.min("_first").alias("component_id"))
     named = grouped.join(names, "_group").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4, text: str = "text") -> DataFrame:
+    """Exactly one row of ``docs`` per group of near duplicates: the one with the smallest ``doc_id``, null last.
+
+    Rows that share the smallest id are ordered by their other columns, so reruns agree.
+    """
+    others = [F.col(name) for name in docs.columns if name not in ("doc_id", text)]
+    # Tells any two rows apart that differ in some column, without the length of their texts.
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.sha2(F.col(text).cast("binary"), 256).alias("digest"), *others)
+    marked = docs.withColumn("_row", row)
+    prints = materialize(fingerprints(marked.select(F.col("_row").alias("doc_id"), text), shingle, text), "fingerprints")
+    grouped = _grouped(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("_first")), distance)
+    chosen = grouped.groupBy("_group").agg(F.min("_first").alias("_row")).select("_row")
+    return marked.join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, at most four differing bits."""
     groups = near_duplicates(read_table(spark, data_dir, "documents"), shingle=4, distance=4)
