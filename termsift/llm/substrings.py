@@ -154,9 +154,10 @@ def repeated_passages(docs: DataFrame, window: int = 50, text: str = "text") ->
     """
     texts = docs.select("doc_id", F.col(text).alias("_text"))
     outlines = materialize(texts.select("doc_id", _outline(window)(F.col("_text")).alias("o")).select("doc_id", "o.*"), "outlines")
-    outlines = outlines.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID))).where(F.col("n_words") >= window)
-    firsts = outlines.groupBy("whole").agg(F.min("doc_id").alias("_first"))
-    marked = outlines.join(firsts, "whole").withColumn("_copy", F.col("_first") < F.col("doc_id"))
+    outlines = outlines.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
+    full = outlines.where(F.col("n_words") >= window)
+    firsts = full.groupBy("whole").agg(F.min("doc_id").alias("_first"))
+    marked = full.join(firsts, "whole").withColumn("_copy", F.col("_first") < F.col("doc_id"))
 
     marks = marked.where(~F.col("_copy")).select("doc_id", F.explode("marks").alias("mark"))
     shared = marks.groupBy("mark").agg(F.min("doc_id").alias("_low"), F.max("doc_id").alias("_high")).where("_low < _high")
@@ -174,6 +175,7 @@ def repeated_passages(docs: DataFrame, window: int = 50, text: str = "text") ->
     whole = F.array(F.struct(F.lit(0).alias("first"), F.col("n_words").cast("int").alias("after")))
     copies = marked.where("_copy").groupBy("doc_id").agg(F.max("n_words").alias("n_words")).select("doc_id", whole.alias("spans"))
     found = starts.select("doc_id", _spans(window)(F.col("starts")).alias("spans")).unionByName(copies)
+    # Rows of any length count here: a short one would be given the spans of a long one with its id.
     unclear = outlines.groupBy("doc_id").agg(F.min("whole").alias("_a"), F.max("whole").alias("_b")).where(
         (F.col("_a") != F.col("_b")) | (F.col("doc_id") == NO_ID))
     return found.join(unclear, "doc_id", "left_anti")

@@ -41,8 +41,8 @@ def test_matches_brute_force(spark, window):
 
 def test_rows_without_a_clear_id(spark):
     long = " ".join(f"n{i}" for i in range(60))
-    rows = [(None, long), (5, long), (5, long + " more"), (6, long), (6, long), (7, "short")]
+    rows = [(None, long), (5, long), (5, long + " more"), (6, long), (6, long), (7, "short"), (8, long), (8, "a short text")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = substrings.without_passages(docs, substrings.repeated_passages(docs)).collect()
-    assert sorted((row.doc_id or 0, row.n_removed) for row in got) == [(0, 0), (5, 0), (5, 0), (6, 60), (6, 60), (7, 0)]
+    assert sorted((row.doc_id or 0, row.n_removed) for row in got) == [(0, 0), (5, 0), (5, 0), (6, 60), (6, 60), (7, 0), (8, 0), (8, 0)]
     assert substrings.repeated_passages(docs.limit(0)).count() == 0
