@@ -111,17 +111,18 @@ def learned_text(text: F.Column, loss: F.Column) -> F.Column:
 def linear_replies(turns: DataFrame) -> DataFrame:
     """Conversations stored turn by turn, ``(conv_id, turn, role, text)``, as messages that each answer the last.
 
-    Turns without a number come first; ties go by role and text.
+    Turns without a number come first; ties go by role and text. ``tree`` wraps ``conv_id``, so that turns without
+    one are a conversation too: a struct that holds a null is not null and equals its like.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    return turns.select(F.col("conv_id").alias("tree"), F.row_number().over(order).alias("node"), "role", "text").withColumns(
+    return turns.select(F.struct("conv_id").alias("tree"), F.row_number().over(order).alias("node"), "role", "text").withColumns(
         {"parent": F.when(F.col("node") > 1, F.col("node") - 1), "score": F.lit(0.0)})
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format every conversation and describe it as read back from the formatted text: turns, checksums, lengths."""
     read = conversations(linear_replies(turns)).select(
-        F.col("tree").alias("conv_id"), "formatted", turns_of(F.col("formatted")).alias("turns"),
+        F.col("tree")["conv_id"].alias("conv_id"), "formatted", turns_of(F.col("formatted")).alias("turns"),
         learned_text(F.col("formatted"), F.col("loss")).alias("learned"))
     content = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read.select(

@@ -32,3 +32,11 @@ def test_formatting_is_reversible(spark):
     assert got[1].loss_chars == len(learned) and got[1].loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
     assert (got[2].n_turns, got[2].loss_chars, got[3].n_turns, got[3].loss_chars) == (1, 0, 2, 2)
     assert chat.conversation_digests(frame.limit(0)).count() == 0
+
+
+def test_turns_without_a_conversation_id(spark):
+    # Made-up turns.
+    rows = [(None, 0, "user", "hi"), (None, 1, "assistant", "hello"), (4, 0, "assistant", "yes")]
+    frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = {row.conv_id: (row.n_turns, row.loss_chars) for row in chat.conversation_digests(frame).collect()}
+    assert got == {None: (2, 5), 4: (1, 3)}
