@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termsift.session import materialize
 from termsift.sources.tables import read_table
 
 #: Characters of benchmark text compared in one pass over the documents.
@@ -135,17 +136,20 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, text: st
     """``(doc_id, n_words, spans)`` per document; ``spans`` are word ranges found in an item, with its id as text.
 
     An item's windows are its runs of ``window`` words, or all its words if it has fewer. Words are runs of ASCII
-    letters and digits and all other characters beyond ASCII, in lower case. Null texts have no words. With more
-    items than one pass takes, rows that share a ``doc_id`` are merged.
+    letters and digits and all other characters beyond ASCII, in lower case. Null texts have no words. Every row
+    comes back, also where rows share a ``doc_id`` or have none.
     """
-    parts = [docs.select("doc_id", find(F.col(text)).alias("f")).select("doc_id", "f.*")
-             for find in finders(docs, items, window, text)]
-    if len(parts) == 1:
-        return parts[0]
+    passes = finders(docs, items, window, text)
+    if len(passes) == 1:
+        return docs.select("doc_id", passes[0](F.col(text)).alias("f")).select("doc_id", "f.*")
+    # Row numbers are stored, so that all passes see the same; a task then holds the items of one pass only.
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("_row"), "doc_id", F.col(text).alias("_text")), "numbered-documents")
+    parts = [rows.select("_row", "doc_id", find(F.col("_text")).alias("f")).select("_row", "doc_id", "f.*") for find in passes]
     both = parts[0]
     for part in parts[1:]:
         both = both.unionByName(part)
-    return both.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"))
+    merged = both.groupBy("_row", "doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"))
+    return merged.drop("_row")
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text") -> DataFrame:

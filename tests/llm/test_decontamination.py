@@ -46,6 +46,17 @@ def test_matches_brute_force(spark, monkeypatch):
         assert kept == {i for i, t in docs if not brute(t, items, 4)[1]}
 
 
+def test_every_row_comes_back_from_several_passes(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (1, "x"), (None, "d e f g"), (None, "x y")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a b"), (2, "d e f"), (3, "b c")], "item_id long, text string")
+    found = []
+    for size in (decontamination.PASS_CHARS, 1):
+        monkeypatch.setattr(decontamination, "PASS_CHARS", size)
+        rows = decontamination.benchmark_hits(docs, items).collect()
+        found.append(sorted((row.doc_id or 0, row.n_words, sorted(map(tuple, row.spans))) for row in rows))
+    assert found[0] == found[1] and len(found[0]) == 5
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
