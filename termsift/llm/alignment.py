@@ -117,7 +117,10 @@ class Aligner:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
         self.a_size, self.b_size = (np.array([len(t) for t in tokens]) for tokens in (self.bpe.tokens, self.b_bytes))
         self.by_words = not any("▁" in name.lstrip("▁") for name in names)
-        self.counts: dict[int, Counts] = {}
+        self.most_ids = max(len(self.a_size), self.n_b)
+        self.marked = [f"{i}{mark}" for mark in ",|;" for i in range(self.most_ids)]
+        #: Without the corpus's counts, the links of each word are kept, and with them its written groups.
+        self.counts: dict[int, Counts] | None = None
         self.forget()
 
     def forget(self) -> None:
@@ -135,8 +138,8 @@ class Aligner:
         b = np.array(self.pieces.encode(text) if text else [self.pieces.piece_to_id("▁")], np.int64)
         equal = b"".join(map(self.b_bytes.__getitem__, b.tolist())) == content
         if not equal and len(words) > 1:
-            for word in words:
-                self._learn([word])
+            self._learn(words[:len(words) // 2])
+            self._learn(words[len(words) // 2:])
             return
         a = self.bpe.encode(" " + text).astype(np.int64)
         if not equal:
@@ -145,15 +148,6 @@ class Aligner:
         ends, last_a, last_b = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
         pairs = a[last_a] * self.n_b + b[last_b]
 
-        # All tokens in the order of the written groups, each with what comes after it.
-        a_group, b_group = np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends)
-        ids, marks = np.empty(len(a) + len(b), np.int64), np.full(len(a) + len(b), ",")
-        a_place = np.arange(len(a)) + np.searchsorted(b_group, a_group)
-        b_place = np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")
-        ids[a_place], ids[b_place] = a, b
-        marks[a_place[last_a]], marks[b_place[last_b]] = "|", ";"
-        written = list(map("".join, zip(map(str, ids.tolist()), marks.tolist())))
-
         borders = np.cumsum([0] + [len(word) + 1 if word.isascii() else len(word.encode()) + 1 for word in words])
         to_a, to_b, to_group = (np.searchsorted(x, borders, "right") for x in (a_ends, b_ends, ends))
         counts, best = self._looked_up(pairs)
@@ -163,17 +157,29 @@ class Aligner:
         sums = [np.concatenate([[0], np.cumsum(x)])[to_group] for x in (best, counts)]
         self.numbers[first:first + len(words)] = np.stack(
             [*(np.diff(x) for x in (to_a, to_b, to_group, *sums)), np.full(len(words), not equal)], axis=1)
-        at, group = (to_a + to_b).tolist(), to_group.tolist()
-        for i, word in enumerate(words):
-            self.words[word] = first + i
-            self.groups.append("".join(written[at[i]:at[i + 1]])[:-1])
-            self.pairs.append(pairs[group[i]:group[i + 1]])
+        self.words.update(zip(words, range(first, first + len(words))))
+        if self.counts is None:
+            self.pairs += map(pairs.__getitem__, map(slice, to_group[:-1].tolist(), to_group[1:].tolist()))
+        else:
+            at = (to_a + to_b).tolist()
+            written = self._written(a, b, np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends), last_a, last_b)
+            self.groups += ["".join(written[start:end])[:-1] for start, end in zip(at, at[1:])]
         self.chars += len(text)
 
+    def _written(self, a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> list[str]:
+        """All tokens in the order of their groups, the first tokenizer's before the second's, each with the mark after it."""
+        codes = np.empty(len(a) + len(b), np.int64)
+        a_place = np.arange(len(a)) + np.searchsorted(b_group, a_group)
+        b_place = np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")
+        codes[a_place], codes[b_place] = a, b
+        codes[a_place[last_a]] += self.most_ids
+        codes[b_place[last_b]] += 2 * self.most_ids
+        return list(map(self.marked.__getitem__, codes.tolist()))
+
     def _looked_up(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         counts, best = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), bool)
         segments = pairs % self.n_b % SEGMENTS
-        for segment, known in self.counts.items():
+        for segment, known in (self.counts or {}).items():
             mine = np.flatnonzero(segments == segment)
             counts[mine], best[mine] = known(pairs[mine])
         return counts, best
@@ -325,7 +331,7 @@ def _alignment(spark: SparkSession, table: DataFrame, definition: str, model: by
     @F.arrow_udf(ALIGNED)
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = _aligner(definition, model, name)
-        if not aligner.counts:
+        if aligner.counts is None:
             aligner.counts = {segment: Counts(*rest, aligner.n_b) for segment, *rest in shared.value}
         for texts in _slices(batches):
             rows = aligner.align(texts)

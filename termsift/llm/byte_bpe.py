@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -21,7 +22,6 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from termsift.sources.tables import read_table
 
@@ -59,14 +59,16 @@ class ByteBpe:
         self.tokens = [b""] * (max([*ranks.values(), *added.values()]) + 1)
         for token, number in [*ranks.items(), *((t.encode(), i) for t, i in added.items())]:
             self.tokens[number] = token
+        self.numerals = list(map(str, range(len(self.tokens))))
         #: A special token that a cut splits has to lie inside the first window.
         self.window = max([WINDOW, *(2 * len(t.encode()) for t in added)])
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode(text, allowed_special=self.special, disallowed_special=()), np.int32)
+        return self.encoding.encode_to_numpy(text, allowed_special=self.special, disallowed_special=()).view(np.int32)
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist())).decode(errors="replace")
+    def text_of(self, ids: list[int]) -> str:
+        """The text behind token ids, special tokens included; broken characters are replaced."""
+        return b"".join(map(self.tokens.__getitem__, ids)).decode(errors="replace")
 
     def joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The tokens of two texts written one after the other, from the tokens of each."""
@@ -80,7 +82,7 @@ class ByteBpe:
             while stop < len(right) and self.tokens[right[stop]][0] in CONTINUES:
                 stop += 1
             before, after = left[start:], right[:stop]
-            again = self.encode(self.decode(np.concatenate([before, after])))
+            again = self.encode(self.text_of([*before.tolist(), *after.tolist()]))
             same_left, same_right = len(before) // 2, len(after) // 2
             if (start == 0 or np.array_equal(again[:same_left], before[:same_left])) and (
                 stop == len(right) or np.array_equal(again[-same_right:], after[-same_right:])
@@ -135,20 +137,23 @@ def encoded_texts(docs: DataFrame, definition: str, keep: tuple[str, ...] = ("do
     return short.unionByName(whole.select(*names, concatenate(F.col("_parts")["_ids"]).alias("ids")))
 
 
-def decoded(definition: str):
-    """A function of a column of token ids: their text, special tokens included."""
+def _ids(rows: pa.Array) -> Iterator[list[int]]:
+    offsets, ids = rows.offsets.to_pylist(), rows.values.to_numpy()
+    return (ids[start:end].tolist() for start, end in zip(offsets, offsets[1:]))
 
-    @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        return pa.array([byte_bpe(definition).decode(row.values.to_numpy()) for row in rows], pa.string())
 
-    return decode
+def digests(definition: str):
+    """A function of a column of token ids: SHA-256 of the ids as decimal numbers joined by commas, and of the text they stand for."""
 
+    @F.arrow_udf("struct<ids: string, text: string>")
+    def digest(rows: pa.Array) -> pa.Array:
+        bpe = byte_bpe(definition)
+        found = [(",".join(map(bpe.numerals.__getitem__, ids)).encode(), bpe.text_of(ids).encode()) for ids in _ids(rows)]
+        return pa.StructArray.from_arrays(
+            [pa.array([hashlib.sha256(content).hexdigest() for content in column], pa.string()) for column in (zip(*found) if found else ((), ()))],
+            ["ids", "text"])
 
-@F.arrow_udf(StringType())
-def ids_sha256(rows: pa.Array) -> pa.Array:
-    """SHA-256 of each row's ids as decimal numbers, joined by commas."""
-    return pa.array([hashlib.sha256(",".join(map(str, row.values.to_numpy().tolist())).encode()).hexdigest() for row in rows], pa.string())
+    return digest
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -158,7 +163,6 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     """
     definition = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
     tokens = encoded_texts(read_table(spark, data_dir, "documents"), definition)
-    text = decoded(definition)(F.col("ids"))
-    return tokens.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_sha256(F.col("ids")).alias("ids_sha256"),
-        F.sha2(text.cast("binary"), 256).alias("decoded_sha256"))
+    found = tokens.withColumn("_digests", digests(definition)("ids"))
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.col("_digests.ids").alias("ids_sha256"), F.col("_digests.text").alias("decoded_sha256"))
