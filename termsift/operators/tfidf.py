@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from termsift.functions.text import term_stats
 from termsift.functions.weights import IDF_FLOOR, idf, positive_weight
 
+#: Terms whose document frequencies are looked up in memory; a few megabytes.
+MOST_FREQUENT = 100_000
+
 
 def corpus_size(docs: DataFrame) -> int:
     """N: the number of documents, every row counted."""
@@ -39,20 +42,30 @@ def document_frequencies(tf: DataFrame) -> DataFrame:
     return tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
-def tfidf_postings(tf: DataFrame, df: DataFrame, n: int, kind: str = IDF_FLOOR) -> DataFrame:
-    """Postings with a positive weight: ``tf * idf(df)``.
+def join_by_frequency(rows: DataFrame, lookup: DataFrame, key: str, frequency: str, most: int = MOST_FREQUENT) -> DataFrame:
+    """Inner join with a lookup table of one row per key, whatever share of all rows a key has.
 
-    The weight test is applied to the document-frequency side before the join.
-    The join is left to adaptive execution, which broadcasts the vocabulary
-    when its measured size allows and otherwise shuffles with skew splitting.
+    The up to ``most`` keys with the highest ``frequency`` are looked up in memory, so their rows stay where they
+    are. Any other key has less than one in ``most`` of all rows, and those spread evenly when they are shuffled.
+    ``lookup`` should be a stored table that also holds keys whose rows are dropped later.
     """
-    vocab = df.where(positive_weight(n, F.col("df"), kind))
-    return tf.join(vocab, "term").withColumn("tfidf", F.col("tf") * idf(n, F.col("df"), kind))
+    if lookup.count() <= most:
+        return rows.join(F.broadcast(lookup), key)
+    limit = lookup.select(frequency).orderBy(F.desc(frequency)).limit(most).agg(F.min(frequency)).first()[0]
+    frequent = F.broadcast(lookup.where(F.col(frequency) > limit))
+    rare = lookup.where(F.col(frequency) <= limit)
+    others = rows.join(frequent.select(key), key, "left_anti").join(rare, key)
+    return rows.join(frequent, key).unionByName(others)
+
+
+def tfidf_postings(tf: DataFrame, df: DataFrame, n: int, kind: str = IDF_FLOOR) -> DataFrame:
+    """Postings with a positive weight: ``tf * idf(df)``. ``df`` is a stored table of all document frequencies."""
+    return all_postings(tf, df, n, kind).where(positive_weight(n, F.col("df"), kind))
 
 
 def all_postings(tf: DataFrame, df: DataFrame, n: int, kind: str = IDF_FLOOR) -> DataFrame:
-    """Every (document, term) row with its ``df`` and ``tfidf``, zero weights included."""
-    return tf.join(df, "term").withColumn("tfidf", F.col("tf") * idf(n, F.col("df"), kind))
+    """Every (document, term) row with its ``df`` and ``tfidf``, zero weights included. ``df`` is a stored table."""
+    return join_by_frequency(tf, df, "term", "df").withColumn("tfidf", F.col("tf") * idf(n, F.col("df"), kind))
 
 
 def inverted_index(

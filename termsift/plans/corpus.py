@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from termsift.functions.chi2 import CELLS_COMPAT, CELLS_TEXTBOOK
 from termsift.functions.weights import IDF_FLOOR
 from termsift.operators import selection, tfidf
 from termsift.operators.tokens import document_tokens
+from termsift.session import materialize
 from termsift.sources.reviews import read_reviews, review_documents
 from termsift.sources.stoplist import stop_list
 from termsift.sources.tables import read_table
@@ -37,58 +37,44 @@ class Corpus:
     carry: tuple[str, ...] = ("doc_key", "category")
     idf_kind: str = IDF_FLOOR
     _tf: DataFrame | None = field(default=None, repr=False)
+    _df: DataFrame | None = field(default=None, repr=False)
     _postings: DataFrame | None = field(default=None, repr=False)
 
     def tf(self) -> DataFrame:
-        """Term frequencies, cached (memory, then local disk) and filled on first use.
+        """Term frequencies, stored on first use.
 
         Document frequencies and postings both read them, so tokenizing runs
-        once. Spark's cache is matched by plan, so another job over the same
-        corpus finds it too; :meth:`release` drops it.
+        once, and a lost executor costs a re-read.
         """
         if self._tf is None:
-            self._tf = self._filled(tfidf.term_frequencies(self.docs, self.carry))
+            self._tf = materialize(tfidf.term_frequencies(self.docs, self.carry), "term-frequencies")
         return self._tf
 
     def df(self) -> DataFrame:
-        return tfidf.document_frequencies(self.tf())
+        """Document frequencies of all terms, stored on first use."""
+        if self._df is None:
+            self._df = materialize(tfidf.document_frequencies(self.tf()), "document-frequencies")
+        return self._df
 
     def all_postings(self, shared: bool = False) -> DataFrame:
         """Every (document, term) row with ``df`` and ``tfidf``, zero weights included.
 
-        With ``shared`` the rows are cached once and reused: a job that
+        With ``shared`` the rows are stored once and reused: a job that
         branches from the postings several times (scores, dictionary,
         vectors) then repeats neither the document-frequency aggregate nor its
         join. A job that reads them once is faster without the extra pass.
         """
         if shared:
             if self._postings is None:
-                self._postings = self._filled(self.all_postings())
+                self._postings = materialize(self.all_postings(), "postings")
             return self._postings
-        tf = self.tf()
-        return tfidf.all_postings(tf, tfidf.document_frequencies(tf), self.n, self.idf_kind)
+        return tfidf.all_postings(self.tf(), self.df(), self.n, self.idf_kind)
 
     def postings(self, shared: bool = False) -> DataFrame:
         """Positive-weight postings with ``tf, first_pos, df, tfidf``."""
         if shared:
             return self.all_postings(shared=True).where(F.col("tfidf") > 0)
-        tf = self.tf()
-        return tfidf.tfidf_postings(tf, tfidf.document_frequencies(tf), self.n, self.idf_kind)
-
-    @staticmethod
-    def _filled(df: DataFrame) -> DataFrame:
-        # Fill the cache now: branches of one plan run concurrently and would
-        # otherwise each compute the rows before the cache exists.
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.count()
-        return cached
-
-    def release(self) -> None:
-        for cached in (self._postings, self._tf):
-            if cached is not None:
-                cached.unpersist()
-        self._tf = None
-        self._postings = None
+        return tfidf.tfidf_postings(self.tf(), self.df(), self.n, self.idf_kind)
 
     def counts(self) -> DataFrame:
         return selection.frequency_counts(self.tf(), self.n, self.idf_kind)

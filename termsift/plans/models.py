@@ -69,8 +69,6 @@ def category_classifier(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
     spark.createDataFrame(list(zip(vocab, weights)), "term string, idf double").write.parquet(f"{root}/vocabulary")
     scored = names.transform(model.transform(test_x))
     result = materialize(scored.select(*KEYS, "category", "predicted"), "category-predictions")
-    train.release()
-    test.release()
     return result
 
 
@@ -85,7 +83,6 @@ def store_category_model(spark: SparkSession, data_dir: str, out: str, k: int =
     model = fit.fit(PipelineModel(features).transform(labels.transform(known)))
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
     PipelineModel([*features, model, names]).write().save(out)
-    corpus.release()
 
 
 def categorize_feed_reviews(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
@@ -127,8 +124,6 @@ def sentiment_classifier(spark: SparkSession, data_dir: str, out: str | None = N
         "predicted", F.when(F.col("prediction") == 1.0, "positive").otherwise("negative")
     )
     result = materialize(scored.select(*KEYS, F.col("sentiment").alias("label"), "predicted"), "sentiment-predictions")
-    train.release()
-    test.release()
     return result
 
 
@@ -142,8 +137,6 @@ def rating_regression(spark: SparkSession, data_dir: str, out: str | None = None
         "predicted", F.least(F.lit(5.0), F.greatest(F.lit(1.0), F.col("prediction")))
     )
     result = materialize(scored.select(*KEYS, "overall", "predicted"), "rating-predictions")
-    train.release()
-    test.release()
     return result
 
 
@@ -161,7 +154,6 @@ def kmeans_review_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT_
     result = materialize(
         model.transform(unit).select(*KEYS, "category", F.col("prediction").alias("cluster")), "review-clusters"
     )
-    corpus.release()
     return result
 
 
@@ -173,5 +165,4 @@ def topic_model_reviews(spark: SparkSession, data_dir: str, topics: int = TOPICS
     model = LDA(featuresCol="counts", k=topics, seed=seed, maxIter=20, optimizer="online").fit(docs)
     mixture = model.transform(docs).select(*KEYS, "category", vector_to_array("topicDistribution").alias("topics"))
     result = materialize(mixture, "review-topics")
-    corpus.release()
     return result

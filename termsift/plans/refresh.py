@@ -48,7 +48,6 @@ def selection_refresh(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, st
     old = stored_selection(spark, root)
     corpus = corpus_from_reviews(combined_reviews(spark, data_dir), stop_words(spark, data_dir))
     new = materialize(corpus.top_terms(CELLS_COMPAT, k), "top-terms")
-    corpus.release()
     publish_selection(new, root)
 
     before = old.select("category", "term", F.col("rank").alias("_before"))

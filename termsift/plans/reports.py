@@ -115,7 +115,6 @@ def compat_textbook_overlap(spark: SparkSession, data_dir: str, k: int = DEFAULT
     result = materialize(both.join(negative, "category", "left").select(
         "category", "compat", "textbook", "both", F.coalesce("negative", F.lit(0)).cast("bigint").alias("negative")
     ), "selection-overlap")
-    corpus.release()
     return result
 
 
@@ -142,7 +141,6 @@ def k_sweep_dictionary_sizes(spark: SparkSession, data_dir: str, ks: tuple[int,
         ).select("variant", "_s.k", "_s.terms")
         out = stacked if out is None else out.unionByName(stacked)
     result = materialize(out, "k-sweep")
-    corpus.release()
     return result
 
 
@@ -170,7 +168,6 @@ def choose_k_for_dictionary_size(spark: SparkSession, data_dir: str, target: int
         bound *= 2
     terms = best_ranks(scores, max(k, 1)).where(F.col("best") <= k).count() if k else 0
     scores.unpersist()
-    corpus.release()
     return spark.createDataFrame([(int(k), int(terms))], "k int, terms bigint")
 
 
@@ -218,7 +215,6 @@ def dictionary_coverage(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
         ),
         "dictionary-coverage",
     )
-    corpus.release()
     return result
 
 

@@ -81,7 +81,7 @@ def dictionary_textbook(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
 def filter_index(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, out: str | None = None) -> DataFrame:
     """The index restricted to dictionary terms (weights unchanged), written in the index layout.
 
-    Both the selection and the filter start from the corpus's cached term
+    Both the selection and the filter start from the corpus's stored term
     frequencies.
     """
     corpus = review_corpus(spark, data_dir)
@@ -91,7 +91,6 @@ def filter_index(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, out: st
     kept = selection.select_postings(postings, dictionary)
     path = out or new_work_dir(spark, "filtered-index")
     write_index(tfidf.inverted_index(kept, corpus.n), path)
-    corpus.release()
     return read_index(spark, path)
 
 
@@ -105,7 +104,6 @@ def related_terms(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, most:
     corpus = review_corpus(spark, data_dir)
     found = selection.select_postings(corpus.tf(), corpus.dictionary(CELLS_TEXTBOOK, k)).select("row_id", "term")
     sets = materialize(found.groupBy("row_id").agg(F.array_sort(F.collect_set("term")).alias("terms")), "selected-terms")
-    corpus.release()
 
     documents = sets.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     firsts = sets.select("terms", F.posexplode("terms").alias("_at", "a"))

@@ -62,7 +62,6 @@ def store_keyed_postings(spark: SparkSession, data_dir: str, out: str, k: int =
     for name, rows in (("full", postings), ("selected", chosen)):
         keyed = rows.select(key.alias("doc_key"), "term", F.col("tf").cast("long").alias("tf"), "tfidf")
         keyed.where("doc_key is not null").sortWithinPartitions("doc_key").write.parquet(f"{out}/{name}")
-    corpus.release()
 
 
 def answer_requests(requests: DataFrame, index: str) -> DataFrame:
@@ -87,7 +86,6 @@ def store_searchable_postings(spark: SparkSession, data_dir: str, out: str) -> N
     """Write all weighted postings with their review's key parts, sorted by term."""
     corpus = review_corpus(spark, data_dir, carry=("category", *KEY_PARTS))
     corpus.postings().select("row_id", *KEY_PARTS, "category", "term", "tfidf").sortWithinPartitions("term").write.parquet(out)
-    corpus.release()
 
 
 def search_reviews(

@@ -30,7 +30,6 @@ def full_document_vectors(spark: SparkSession, data_dir: str, out: str | None =
     """``(doc_key, vector)`` per review row with a positive-weight term; lines written without the key."""
     corpus = review_corpus(spark, data_dir)
     vectors = materialize(_vectors(corpus.postings()).select("doc_key", "vector"), "full-vectors")
-    corpus.release()
     write_lines(vector_lines(vectors), out or new_work_dir(spark, "full-vectors"))
     return vectors
 
@@ -40,7 +39,6 @@ def selected_document_vectors(spark: SparkSession, data_dir: str, k: int = DEFAU
     corpus = review_corpus(spark, data_dir)
     postings = corpus.postings(shared=True)
     vectors = materialize(_vectors(_selected_postings(corpus, postings, k)).select("doc_key", "vector"), "selected-vectors")
-    corpus.release()
     write_lines(vector_lines(vectors), out or new_work_dir(spark, "selected-vectors"))
     return vectors
 
@@ -49,7 +47,7 @@ def _lookup_vectors(corpus: Corpus, postings: DataFrame, matched: DataFrame, k:
     """Full and selected vectors of the ``matched`` documents, weighted over the whole corpus.
 
     The selection reads all postings and the lookup those of the matched
-    documents; both start from the corpus's cached term frequencies.
+    documents; both start from the corpus's stored term frequencies.
     """
     dictionary = corpus.dictionary(CELLS_COMPAT, k, postings=postings)
     mine = postings.join(matched.select("row_id").distinct(), "row_id", "left_semi")
@@ -88,7 +86,6 @@ def document_lookup(spark: SparkSession, data_dir: str, key: str | None = None,
     postings = corpus.postings(shared=True)
     full, chosen = _lookup_vectors(corpus, postings, matched, k)
     found = materialize(_with_vectors(matched, full, chosen).select("doc_key", "full", "selected"), "lookup")
-    corpus.release()
     return found
 
 
@@ -126,7 +123,6 @@ def requested_vectors(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, un
     result = materialize(requests.join(answered, "doc_key").select(
         "request_id", "scope", F.when(F.col("scope") == "selected", F.col("selected")).otherwise(F.col("full")).alias("vector")
     ), "requested-vectors")
-    corpus.release()
     return result
 
 
@@ -146,7 +142,6 @@ def selected_vectors_by_request_day(spark: SparkSession, data_dir: str, k: int =
         F.coalesce(F.sum("vectors"), F.lit(0)).alias("vectors"),
         F.coalesce(F.sum(entries), F.lit(0)).alias("entries"))
     result = materialize(counted, "request-days")
-    corpus.release()
     return result
 
 

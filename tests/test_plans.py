@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from termsift.functions.chi2 import CELLS_COMPAT
-from termsift.operators import selection
+from termsift.operators import selection, tfidf
 from termsift.plans import indexing
 from termsift.plans.corpus import review_corpus
 
@@ -36,8 +36,7 @@ def test_dictionary_is_broadcast_in_the_semi_join(corpus):
 
 
 def test_counting_terms_adds_no_shuffle(corpus):
-    text = plan(corpus.tf())
-    assert "Exchange hashpartitioning(row_id" in text or "Exchange" not in text.split("Generate")[0]
+    assert plan(tfidf.term_frequencies(corpus.docs)).count("Exchange") == plan(corpus.docs).count("Exchange")
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
