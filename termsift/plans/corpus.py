@@ -79,11 +79,14 @@ class Corpus:
     def counts(self) -> DataFrame:
         return selection.frequency_counts(self.tf(), self.n, self.idf_kind)
 
+    def class_sizes(self) -> DataFrame:
+        return selection.category_document_counts(self.docs)
+
     def cells(self, kind: str = CELLS_COMPAT, postings: DataFrame | None = None) -> DataFrame:
         counts = self.counts() if postings is None else selection.term_category_counts(postings)
         if kind == CELLS_TEXTBOOK:
             return selection.contingency_cells(
-                counts, self.n, kind, class_sizes=selection.category_document_counts(self.docs)
+                counts, self.n, kind, class_sizes=self.class_sizes()
             )
         return selection.contingency_cells(counts, self.n, kind)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from termsift.plans.indexing_sql import DOCS_CTE, SELECT_TOP_TERMS, selection_sql, tokens_cte, with_ctes
+from termsift.plans.vectors_sql import EMPTY_VECTOR, VECTOR_OF
 
 
 def _str(name: str) -> str:
@@ -105,6 +106,13 @@ lists AS (
 )
 SELECT term, df, list_sort(coalesce(postings, [])) AS postings FROM dfs LEFT JOIN lists USING (term)"""
 
+FEATURE_CHAIN_UPDATE = selection_sql(PARSED_CTE + "," + COMBINED_DOCS_CTE) + f""",
+fullv AS (SELECT row_id, {VECTOR_OF} AS v FROM postings GROUP BY row_id),
+selv AS (SELECT row_id, {VECTOR_OF} AS v FROM postings WHERE term IN (SELECT term FROM dict_compat) GROUP BY row_id)
+SELECT source_file, line_no, coalesce(fullv.v, {EMPTY_VECTOR}) AS "full", coalesce(selv.v, {EMPTY_VECTOR}) AS selected
+FROM records r LEFT JOIN fullv ON fullv.row_id = r.row_id + 4611686018427387904
+LEFT JOIN selv ON selv.row_id = r.row_id + 4611686018427387904"""
+
 SELECTION_REFRESH = f"""
 WITH before AS ({SELECT_TOP_TERMS}),
 after AS ({selection_sql(PARSED_CTE + "," + COMBINED_DOCS_CTE)}

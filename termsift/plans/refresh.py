@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from termsift.functions.chi2 import CELLS_COMPAT
 from termsift.operators import selection
-from termsift.plans.corpus import DEFAULT_K, corpus_from_reviews, stop_words
-from termsift.plans.feed import combined_reviews
-from termsift.plans.selection import top_terms_compat
+from termsift.plans.corpus import DEFAULT_K, stop_words
+from termsift.plans.growing import numbered_feed, stored_reviews
 from termsift.session import materialize, new_work_dir
 from termsift.sources import storage
 
@@ -40,14 +39,16 @@ def selection_refresh(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, st
     """``(category, term, change, rank)``: terms that enter or leave the selection once the feed joins the reviews.
 
     The old selection is the newest one in ``store``; an empty store first gets the selection over the reviews
-    alone. Scores, document frequencies and N of the new one are computed over the whole corpus.
+    alone. Scores, document frequencies and N of the new one come from stored counts of the whole corpus, to which
+    the feed's are added: no old review text is read again.
     """
     root = store or new_work_dir(spark, "selection-store")
+    growing = stored_reviews(spark, data_dir, f"{root}/corpus")
     if storage.latest_version(spark, root) is None:
-        publish_selection(materialize(top_terms_compat(spark, data_dir, k), "top-terms"), root)
+        publish_selection(materialize(growing.corpus().top_terms(CELLS_COMPAT, k), "top-terms"), root)
     old = stored_selection(spark, root)
-    corpus = corpus_from_reviews(combined_reviews(spark, data_dir), stop_words(spark, data_dir))
-    new = materialize(corpus.top_terms(CELLS_COMPAT, k), "top-terms")
+    growing.add(numbered_feed(spark, data_dir), stop_words(spark, data_dir))
+    new = materialize(growing.corpus().top_terms(CELLS_COMPAT, k), "top-terms")
     publish_selection(new, root)
 
     before = old.select("category", "term", F.col("rank").alias("_before"))

@@ -20,11 +20,11 @@ _LOOKUP_VECTORS = f""",
 fullv AS (SELECT row_id, {VECTOR_OF} AS v FROM postings GROUP BY row_id),
 selv AS (SELECT row_id, {VECTOR_OF} AS v FROM postings WHERE term IN (SELECT term FROM dict_compat) GROUP BY row_id)"""
 
-_EMPTY = "[]::STRUCT(term VARCHAR, tfidf DOUBLE)[]"
+EMPTY_VECTOR = "[]::STRUCT(term VARCHAR, tfidf DOUBLE)[]"
 
 DOCUMENT_LOOKUP = SELECTION + _LOOKUP_VECTORS + f""",
 wanted AS (SELECT doc_key FROM keyed GROUP BY doc_key ORDER BY count(*) DESC, doc_key ASC LIMIT 1)
-SELECT k.doc_key, coalesce(fullv.v, {_EMPTY}) AS full, coalesce(selv.v, {_EMPTY}) AS selected
+SELECT k.doc_key, coalesce(fullv.v, {EMPTY_VECTOR}) AS full, coalesce(selv.v, {EMPTY_VECTOR}) AS selected
 FROM keyed k LEFT JOIN fullv USING (row_id) LEFT JOIN selv USING (row_id)
 WHERE k.doc_key = (SELECT doc_key FROM wanted)"""
 
@@ -36,7 +36,7 @@ fullkeys AS (
 
 REQUESTED_VECTORS = SELECTION + _LOOKUP_VECTORS + _FULL_KEYS + f"""
 SELECT r.request_id, r.scope,
-       CASE WHEN r.scope = 'selected' THEN coalesce(selv.v, {_EMPTY}) ELSE coalesce(fullv.v, {_EMPTY}) END AS vector
+       CASE WHEN r.scope = 'selected' THEN coalesce(selv.v, {EMPTY_VECTOR}) ELSE coalesce(fullv.v, {EMPTY_VECTOR}) END AS vector
 FROM vector_requests r JOIN fullkeys f ON r.doc_key = f.doc_key
 LEFT JOIN fullv ON fullv.row_id = f.row_id LEFT JOIN selv ON selv.row_id = f.row_id"""
 
