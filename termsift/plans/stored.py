@@ -15,6 +15,7 @@ from termsift.plans.chain import FeatureChain
 from termsift.plans.corpus import DEFAULT_K, review_corpus, stop_words
 from termsift.session import new_work_dir
 from termsift.sources.feed import parsed_lines, quarantine, typed_records
+from termsift.sources.keyed import join_stored, write_by_key
 from termsift.sources.reviews import KEY_PARTS, with_row_id
 from termsift.sources.tables import read_table, table_path
 
@@ -61,14 +62,16 @@ def store_keyed_postings(spark: SparkSession, data_dir: str, out: str, k: int =
     key = full_doc_key(*(F.col(part) for part in KEY_PARTS))
     for name, rows in (("full", postings), ("selected", chosen)):
         keyed = rows.select(key.alias("doc_key"), "term", F.col("tf").cast("long").alias("tf"), "tfidf")
-        keyed.where("doc_key is not null").sortWithinPartitions("doc_key").write.parquet(f"{out}/{name}")
+        write_by_key(keyed, f"{out}/{name}", "doc_key", "term")
 
 
 def answer_requests(requests: DataFrame, index: str) -> DataFrame:
-    """``(request_id, term, tf, tfidf)`` of requests ``(request_id, doc_key, scope)`` from stored keyed postings alone."""
-    read = requests.sparkSession.read.parquet
+    """``(request_id, term, tf, tfidf)`` of requests ``(request_id, doc_key, scope)`` from stored keyed postings alone.
+
+    Up to some thousand different keys are answered from the files that may hold them.
+    """
     full, selected = (
-        requests.where(F.col("scope") == scope).join(read(f"{index}/{scope}"), "doc_key").select("request_id", "term", "tf", "tfidf")
+        join_stored(requests.where(F.col("scope") == scope), f"{index}/{scope}", "doc_key").select("request_id", "term", "tf", "tfidf")
         for scope in ("full", "selected")
     )
     return full.unionAll(selected)
@@ -85,7 +88,7 @@ def stored_index_lookup(spark: SparkSession, data_dir: str, index: str | None =
 def store_searchable_postings(spark: SparkSession, data_dir: str, out: str) -> None:
     """Write all weighted postings with their review's key parts, sorted by term."""
     corpus = review_corpus(spark, data_dir, carry=("category", *KEY_PARTS))
-    corpus.postings().select("row_id", *KEY_PARTS, "category", "term", "tfidf").sortWithinPartitions("term").write.parquet(out)
+    write_by_key(corpus.postings().select("row_id", *KEY_PARTS, "category", "term", "tfidf"), out, "term", "row_id")
 
 
 def search_reviews(
@@ -102,7 +105,7 @@ def search_reviews(
     texts = spark.createDataFrame(list(enumerate(dict.fromkeys(queries))), "row_id long, text string")
     terms = document_tokens(texts, stop_words(spark, data_dir)).select(
         F.col("text").alias("query"), F.explode(F.array_distinct("tokens")).alias("term"))
-    hits = spark.read.parquet(index).join(terms, "term").groupBy("query", "row_id", *KEY_PARTS, "category").agg(
+    hits = join_stored(terms, index, "term").groupBy("query", "row_id", *KEY_PARTS, "category").agg(
         F.round(F.sum("tfidf"), 6).alias("score")).where("score > 0")
     ranked = hits.withColumn("rank", F.rank().over(Window.partitionBy("query").orderBy(F.desc("score"))))
     return ranked.where(F.col("rank") <= k).select("query", "rank", "score", *KEY_PARTS, "category")
