@@ -34,12 +34,11 @@ def without_words(tokens: Column | str, words: list[str]) -> Column:
     return F.filter(tokens, lambda t: ~t.isin(words))
 
 
-def term_stats(tokens: Column | str) -> Column:
-    """``array<struct<term, tf, first_pos>>``: each distinct token of the row with its count
-    and 0-based first position; null for an empty array.
+def _term_runs(tokens: Column | str, element) -> Column:
+    """One ``element(pairs, start, length)`` per distinct token of the row; null for an empty array.
 
     The tokens are paired with their positions and sorted, so equal terms
-    form runs in first-position order; every run start yields one element.
+    form runs of ``pairs``, each in position order.
     Each intermediate array is bound to a lambda variable through a
     one-element ``transform``, so it is computed once per row rather than
     once per element access. The work stays inside the row: counting terms
@@ -56,15 +55,22 @@ def term_stats(tokens: Column | str) -> Column:
         )
 
         def per_starts(st: Column) -> Column:
-            return F.transform(
-                st,
-                lambda s, j: F.struct(
-                    srt[s]["term"].alias("term"),
-                    (F.coalesce(F.try_element_at(st, j + 2), n) - s).cast("long").alias("tf"),
-                    srt[s]["pos"].alias("first_pos"),
-                ),
-            )
+            return F.transform(st, lambda s, j: element(srt, s, F.coalesce(F.try_element_at(st, j + 2), n) - s))
 
         return F.transform(F.array(starts), per_starts)[0]
 
     return F.when(F.size(tokens) > 0, F.transform(F.array(pairs), per_sorted)[0])
+
+
+def term_stats(tokens: Column | str) -> Column:
+    """``array<struct<term, tf, first_pos>>``: each distinct token of the row with its count
+    and 0-based first position; null for an empty array."""
+    return _term_runs(tokens, lambda pairs, start, length: F.struct(
+        pairs[start]["term"].alias("term"), length.cast("long").alias("tf"), pairs[start]["pos"].alias("first_pos")))
+
+
+def term_positions(tokens: Column | str) -> Column:
+    """``array<struct<term, positions>>``: each distinct token of the row with its 0-based positions,
+    ascending; null for an empty array."""
+    return _term_runs(tokens, lambda pairs, start, length: F.struct(
+        pairs[start]["term"].alias("term"), F.slice(pairs, start + 1, length)["pos"].alias("positions")))

@@ -69,3 +69,34 @@ SELECT string_agg(term || ' ', '' ORDER BY term) AS line FROM dict_compat HAVING
 TOP_TERMS_ROUNDTRIP = SELECTION + "\nSELECT category, term FROM top_compat"
 
 DICTIONARY_ROUNDTRIP = SELECTION + "\nSELECT term FROM dict_compat"
+
+# All pairs of reviews that share a selected term, compared one by one.
+REVIEW_SIMILARITY_TOPK = SELECTION + """,
+chosen AS (SELECT row_id, term, tfidf FROM postings WHERE term IN (SELECT term FROM dict_textbook)),
+norms AS (SELECT row_id, sqrt(sum(tfidf * tfidf)) AS norm FROM chosen GROUP BY row_id),
+products AS (
+  SELECT a.row_id, b.row_id AS similar_row_id, sum(a.tfidf * b.tfidf) AS product
+  FROM chosen a JOIN chosen b ON a.term = b.term AND a.row_id <> b.row_id GROUP BY ALL
+),
+cosines AS (
+  SELECT p.row_id, similar_row_id, round(product / (x.norm * y.norm), 9) AS cosine
+  FROM products p JOIN norms x ON x.row_id = p.row_id JOIN norms y ON y.row_id = similar_row_id
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY cosine DESC, similar_row_id) AS rank FROM cosines WHERE cosine >= 0.8
+)
+SELECT row_id, k.doc_key, CAST(rank AS INTEGER) AS rank, similar_row_id, o.doc_key AS similar_doc_key, cosine
+FROM ranked JOIN keyed k USING (row_id) JOIN keyed o ON o.row_id = similar_row_id WHERE rank <= 10"""
+
+# Every position of every review is tried as the start of each phrase.
+PHRASE_SEARCH = SELECTION + r""",
+phrases AS (
+  SELECT phrase, regexp_extract_all(lower(phrase), '[\p{L}0-9]+') AS words
+  FROM (VALUES ('great product'), ('phone case'), ('USB-C'), ('don''t work')) AS listed(phrase)
+),
+starts AS (
+  SELECT phrase, row_id, list_filter(range(len(tokens)), lambda i: tokens[i + 1:i + len(words)] = words) AS positions
+  FROM toks CROSS JOIN phrases
+)
+SELECT phrase, asin, unixReviewTime, reviewerID, category, positions
+FROM starts JOIN docs USING (row_id) WHERE len(positions) > 0"""
