@@ -19,6 +19,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -46,7 +47,7 @@ KNOWN_WORDS, KNOWN_CHARS = 400_000, 40_000_000
 BATCH_ROWS = 200
 WORD_BORDER = re.compile(r"(?<=\S) ")
 #: Columns of a word's numbers.
-N_A, N_B, N_GROUPS, N_BEST, COUNT_SUM, UNEQUAL = range(6)
+N_A, N_B, N_GROUPS, N_BEST, COUNT_SUM, FIRST_PAIR = range(6)
 
 
 def mixed(keys: np.ndarray, level: int) -> np.ndarray:
@@ -126,7 +127,8 @@ class Aligner:
     def forget(self) -> None:
         self.words: dict[str, int] = {}
         self.groups: list[str] = []
-        self.pairs: list[np.ndarray] = []
+        self.unequal: set[int] = set()
+        self.pairs, self.n_pairs = np.zeros(1 << 16, np.int64), 0
         self.numbers = np.zeros((1 << 16, 6), np.int64)
         self.chars = 0
 
@@ -156,10 +158,15 @@ class Aligner:
             self.numbers = np.concatenate([self.numbers, np.zeros_like(self.numbers)])
         sums = [np.concatenate([[0], np.cumsum(x)])[to_group] for x in (best, counts)]
         self.numbers[first:first + len(words)] = np.stack(
-            [*(np.diff(x) for x in (to_a, to_b, to_group, *sums)), np.full(len(words), not equal)], axis=1)
+            [*(np.diff(x) for x in (to_a, to_b, to_group, *sums)), self.n_pairs + to_group[:-1]], axis=1)
         self.words.update(zip(words, range(first, first + len(words))))
+        if not equal:
+            self.unequal.add(first)
         if self.counts is None:
-            self.pairs += map(pairs.__getitem__, map(slice, to_group[:-1].tolist(), to_group[1:].tolist()))
+            while self.n_pairs + len(pairs) > len(self.pairs):
+                self.pairs = np.concatenate([self.pairs, np.zeros_like(self.pairs)])
+            self.pairs[self.n_pairs:self.n_pairs + len(pairs)] = pairs
+            self.n_pairs += len(pairs)
         else:
             at = (to_a + to_b).tolist()
             written = self._written(a, b, np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends), last_a, last_b)
@@ -189,7 +196,7 @@ class Aligner:
         split = [(WORD_BORDER.split(text) if self.by_words else [text]) if text else [] for text in texts]
         if len(self.words) > KNOWN_WORDS or self.chars > KNOWN_CHARS:
             self.forget()
-        new = {word for words in split for word in words if word not in self.words}
+        new = set().union(*split).difference(self.words)
         # White space at a text's end would merge with a blank after it.
         alone = [word for word in new if not word or word[-1].isspace()]
         for word in alone:
@@ -197,7 +204,21 @@ class Aligner:
         if together := list(new.difference(alone)):
             self._learn(together)
         rows = [list(map(self.words.__getitem__, words)) for words in split]
-        return [row if row and not self.numbers[row, UNEQUAL].any() else [] for row in rows]
+        return [[] if self.unequal and not self.unequal.isdisjoint(row) else row for row in rows]
+
+    def link_counts(self, rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        """The links of some texts, given as words, with how often each occurs; the same pair may come several times."""
+        times = np.bincount(np.fromiter(chain.from_iterable(rows), np.int64))
+        words = np.flatnonzero(times)
+        lengths, firsts = self.numbers[words, N_GROUPS], self.numbers[words, FIRST_PAIR]
+        places = np.arange(lengths.sum()) + np.repeat(firsts - np.cumsum(lengths) + lengths, lengths)
+        return self.pairs[places], np.repeat(times[words], lengths)
+
+    def sums(self, rows: list[list[int]]) -> np.ndarray:
+        """The numbers of each text, added up over its words."""
+        words = np.fromiter(chain.from_iterable(rows), np.int64)
+        ends = np.cumsum([0] + [len(row) for row in rows])
+        return np.diff(np.concatenate([np.zeros((1, 6), np.int64), self.numbers[words].cumsum(axis=0)])[ends], axis=0)
 
 
 @lru_cache(maxsize=1)
@@ -227,11 +248,7 @@ def link_counts(docs: DataFrame, definition: str, model: bytes, text: str = "tex
         aligner = _aligner(definition, model, name)
         pairs, counts, waiting = np.empty(0, np.int64), np.empty(0, np.int64), []
         for texts in _slices(batch.column(0) for batch in batches):
-            rows = aligner.align(texts)
-            words, times = np.unique(np.concatenate([*map(np.array, rows), np.empty(0)]).astype(np.int64), return_counts=True)
-            found = [aligner.pairs[word] for word in words.tolist()]
-            if found:
-                waiting.append((np.concatenate(found), np.repeat(times, [len(x) for x in found])))
+            waiting.append(aligner.link_counts(aligner.align(texts)))
             if sum(len(x) for x, _ in waiting) > max(1_000_000, len(pairs)):
                 pairs, counts = added_up(*map(np.concatenate, zip((pairs, counts), *waiting)))
                 waiting = []
@@ -335,7 +352,7 @@ def _alignment(spark: SparkSession, table: DataFrame, definition: str, model: by
             aligner.counts = {segment: Counts(*rest, aligner.n_b) for segment, *rest in shared.value}
         for texts in _slices(batches):
             rows = aligner.align(texts)
-            numbers = np.array([aligner.numbers[row].sum(axis=0) if row else np.zeros(6, np.int64) for row in rows])
+            numbers = aligner.sums(rows)
             groups = pa.array([";".join(map(aligner.groups.__getitem__, row)) for row in rows], pa.string())
             columns = [pa.array(numbers[:, i]) for i in (N_A, N_B, N_GROUPS, N_BEST, COUNT_SUM)]
             yield pa.StructArray.from_arrays([*columns, groups], ["n_a", "n_b", "n_groups", "n_best", "count_sum", "groups"])
