@@ -158,11 +158,12 @@ def kmeans_review_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT_
 
 
 def topic_model_reviews(spark: SparkSession, data_dir: str, topics: int = TOPICS, seed: int = 7) -> DataFrame:
-    """Latent topics (online LDA) over review term counts, and each review's topic mixture."""
+    """Latent topics (online LDA) over review term counts, and each review's topic mixture, an even one for reviews without terms."""
     corpus = review_corpus(spark, data_dir)
     counts = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=HASHED_FEATURES)
-    docs = counts.transform(corpus.docs).where(F.size("tokens") > 0)
-    model = LDA(featuresCol="counts", k=topics, seed=seed, maxIter=20, optimizer="online").fit(docs)
-    mixture = model.transform(docs).select(*KEYS, "category", vector_to_array("topicDistribution").alias("topics"))
+    docs = counts.transform(corpus.docs)
+    model = LDA(featuresCol="counts", k=topics, seed=seed, maxIter=20, optimizer="online").fit(docs.where(F.size("tokens") > 0))
+    found = F.when(F.size("tokens") > 0, vector_to_array("topicDistribution")).otherwise(F.array_repeat(F.lit(1.0 / topics), topics))
+    mixture = model.transform(docs).select(*KEYS, "category", found.alias("topics"))
     result = materialize(mixture, "review-topics")
     return result

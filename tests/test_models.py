@@ -54,9 +54,10 @@ def test_rating_regression_beats_the_mean(spark, folder):
 
 def test_clusters_and_topics_cover_reviews(spark, small_dir):
     clusters = models.kmeans_review_clusters(spark, small_dir, clusters=5).collect()
-    assert clusters and all(0 <= r.cluster < 5 for r in clusters)
+    reviews = spark.read.parquet(f"{small_dir}/reviews.parquet").count()
+    assert len(clusters) == reviews and all(0 <= r.cluster < 5 for r in clusters)
     topics = models.topic_model_reviews(spark, small_dir, topics=3).collect()
-    assert topics and all(abs(sum(r.topics) - 1.0) < 1e-6 for r in topics)
+    assert len(topics) == reviews and all(abs(sum(r.topics) - 1.0) < 1e-6 for r in topics)
 
 
 def test_stored_model_labels_the_feed(spark, folder):
