@@ -1,21 +1,26 @@
 """Language-model scoring: how much better a model of wanted text predicts a document than a model of all text.
 
-Both models predict words over one open vocabulary, every word of the corpus,
-so their tables grow with it. The background model mixes a word's share of all
-words with the loss of spelling it by byte trigrams; the target model mixes its
-share of the wanted words with the background model. The texts are cut in two
-halves by a hash, and each half is scored by what the other half counted, so
-that no document (and no copy of it) recognises itself.
+Both models are word bigram models over one open vocabulary, each with tables
+of its own: one counts all documents, the other the wanted ones. A document
+is scored by what all others hold, since its own counts are taken off first.
+
+Documents are packed in chunks of a few megabytes. A chunk asks for the counts
+of its distinct words and pairs of words, as sorted hashes cut into ranges;
+each range adds up what all chunks hold and answers each in the order it
+asked. So no word or pair is a row of its own, and a frequent one reaches its
+range once per chunk.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import chain
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -23,177 +28,162 @@ from xxhash import xxh64_intdigest
 from termsift.session import materialize
 from termsift.sources.tables import read_table
 
-ORDER = 3
-BYTES = 256
-#: Weight of the shorter context's estimate in the spelling, in observations.
-BACKOFF = 8.0
-#: Weight of a word's own share in a model; the rest goes to the model below it.
+#: Weight of an estimate in its model; the rest goes to the estimate from a shorter context.
 OWN_SHARE = 0.5
-#: Words that make up at least one part in so many of all words are looked up in each task, the others by a join.
-COMMON_PARTS = 1 << 20
-#: Bytes of text handled at a time; a longer text is handled alone.
-BATCH_BYTES = 4 << 20
+#: Bits of a hash that tell words and pairs apart; the last one says which of the two it is.
+KEY_BITS = 56
+#: Bytes of text in a chunk; a longer text is a chunk of its own.
+CHUNK_BYTES = 4 << 20
+#: Words of all texts per range of hashes.
+RANGE_WORDS = 2_000_000
+#: An odd number that makes the hash of a pair depend on the order of its words.
+TURN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def grams(text: bytes) -> np.ndarray:
-    """Number of the trigram that ends at each byte; a text starts after zero bytes."""
-    values = np.frombuffer(b"\0" * (ORDER - 1) + text, np.uint8).astype(np.int32)
-    found = np.zeros(len(text), np.int32)
-    for i in range(ORDER):
-        found = found * BYTES + values[i:i + len(text)]
-    return found
+def _packed(values: np.ndarray) -> bytes:
+    """Small or similar integers in few bytes: equal places of all values lie together."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def spelled(words: list[bytes]) -> bytes:
-    """Words as the trigrams see them: each starts after zero bytes and ends in them."""
-    return b"".join(word + b"\0" * (ORDER - 1) for word in words)
+def _unpacked(content: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Slices of the batches with the texts of their last column, lower-cased in ASCII."""
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows ``(doc_id, wanted, text)`` packed together, with the number of their words and wanted words."""
     for batch in batches:
-        column = batch.column(batch.num_columns - 1).cast(pa.large_binary())
-        sizes = np.array([size or 0 for size in pc.binary_length(column).to_pylist()], np.int64)
-        parts = np.cumsum(sizes) // BATCH_BYTES
+        sizes = np.array([size or 0 for size in pc.binary_length(batch.column(2)).to_pylist()], np.int64)
+        parts = np.cumsum(sizes) // CHUNK_BYTES
         edges = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(sizes)]
         for start, after in zip(edges[:-1], edges[1:]):
-            if start < after:
-                yield batch.slice(start, after - start), [(text or b"").lower() for text in column.slice(start, after - start).to_pylist()]
-
-
-def _signed(hashes: Iterator[int], n: int) -> np.ndarray:
-    return np.fromiter(hashes, np.uint64, n).view(np.int64)
-
-
-def _words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """All words in order, their hashes, the place of each one's text, and a hash of every text."""
-    split = [text.split() for text in texts]
-    words = list(chain.from_iterable(split))
-    owner = np.repeat(np.arange(len(texts)), [len(part) for part in split])
-    return words, _signed(map(xxh64_intdigest, words), len(words)), owner, _signed(map(xxh64_intdigest, texts), len(texts))
-
-
-def spelling_losses(docs: DataFrame) -> np.ndarray:
-    """Loss in bits of each trigram's last byte after the other two, smoothed by shorter contexts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BYTES**ORDER, np.int64)
-        for _, texts in _texts(batches):
-            number, n = np.unique(grams(spelled([word for text in texts for word in text.split()])), return_counts=True)
-            total[number] += n
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["gram", "n"])
-
-    counts = docs.select("_text").mapInArrow(count, "gram int, n long")
-    table = counts.groupBy("gram").agg(F.sum("n").alias("n")).toArrow().sort_by("gram")  # 256**3 rows at most
-    numbers, counts, pairs = table["gram"].to_numpy(), table["n"].to_numpy(), BYTES**2
-
-    def smoothed(own: np.ndarray, shorter: np.ndarray | float) -> np.ndarray:
-        own = own.reshape(-1, BYTES)
-        return (own + BACKOFF * shorter) / (own.sum(axis=1, keepdims=True) + BACKOFF)
-
-    single = smoothed(np.bincount(numbers % BYTES, counts, BYTES), 1 / BYTES)
-    double = smoothed(np.bincount(numbers % pairs, counts, pairs), single)
-    found = np.empty((BYTES, pairs), np.float32)
-    edges = np.searchsorted(numbers, np.arange(BYTES + 1) * pairs)
-    for first, (start, after) in enumerate(zip(edges[:-1], edges[1:])):
-        own = np.bincount(numbers[start:after] % pairs, counts[start:after], pairs)
-        found[first] = -np.log2(smoothed(own, double)).ravel()
-    return found.ravel()
-
-
-def _mixed(n: Column, total: int, below: Column) -> Column:
-    """Loss of a word seen ``n`` times among ``total``, above the loss ``below`` of the model that backs it."""
-    own = -F.log2(OWN_SHARE * n / max(total, 1) + (1 - OWN_SHARE) * F.pow(F.lit(2.0), -below))
-    return F.when(n > 0, own).otherwise(below - float(np.log2(1 - OWN_SHARE)))
-
-
-def word_losses(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(word, n, target_0, background_0, target_1, background_1)``: each word's losses for texts of either half.
-
-    Words are counted in each task first, so a frequent word is a few rows in the shuffle.
-    """
-    spelling = docs.sparkSession.sparkContext.broadcast(spelling_losses(docs))  # 64 MB
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in _texts(batches):
-            words, hashes, owner, halves = _words(texts)
-            word, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-            if not len(word):
+            if start == after:
                 continue
-            kinds = [words[i] for i in first]
-            starts = np.cumsum([0] + [len(kind) + ORDER - 1 for kind in kinds[:-1]])
-            loss = np.add.reduceat(spelling.value[grams(spelled(kinds))], starts, dtype=np.float64)
-            # Columns by what was counted (all texts, wanted texts) and the half that the counts serve: the other one.
-            column = 2 * np.array(batch.column(0).to_pylist(), np.int64) + 1 - (halves & 1)
-            n = np.bincount(place * 4 + column[owner], minlength=4 * len(word)).reshape(-1, 4)
-            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(loss), *map(pa.array, n.T.copy())],
-                                             ["word", "spelling", "all_0", "all_1", "wanted_0", "wanted_1"])
-
-    both = docs.select(F.lit(0).alias("kind"), "_text").unionAll(wanted.select(F.lit(1).alias("kind"), "_text"))
-    counted = ["all_0", "all_1", "wanted_0", "wanted_1"]
-    found = both.mapInArrow(count, "word long, spelling double, " + ", ".join(f"{name} long" for name in counted))
-    found = found.groupBy("word").agg(F.max("spelling").alias("spelling"), *(F.sum(name).alias(name) for name in counted))
-    found = materialize(found, "word-counts")
-    totals = found.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted)).first()
-    for half in "01":
-        found = found.withColumn(f"background_{half}", _mixed(F.col(f"all_{half}"), totals[f"all_{half}"], F.col("spelling")))
-        found = found.withColumn(
-            f"target_{half}", _mixed(F.col(f"wanted_{half}"), totals[f"wanted_{half}"], F.col(f"background_{half}")))
-    return found.select("word", (F.col("all_0") + F.col("all_1")).alias("n"), "target_0", "background_0", "target_1", "background_1")
-
-
-def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, text: str = "text") -> DataFrame:
+            rows = batch.slice(start, after - start)
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as stream:
+                stream.write_batch(rows)
+            words = np.array([len((text or b"").split()) for text in rows.column(2).cast(pa.large_binary()).to_pylist()], np.int64)
+            wanted = int(words[rows.column(1).to_numpy(zero_copy_only=False)].sum())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([sink.getvalue().to_pybytes()]), pa.array([int(words.sum())]), pa.array([wanted])], ["rows", "words", "wanted_words"])
+
+
+class Chunk:
+    """The words of some documents: ``keys``, the sorted hashes of words and pairs, and where each word finds its own."""
+
+    def __init__(self, content: bytes):
+        rows = pa.ipc.open_stream(content).read_all().combine_chunks()
+        self.ids, self.wanted = rows.column(0).combine_chunks(), rows.column(1).to_numpy()
+        split = [(text or b"").lower().split() for text in rows.column(2).cast(pa.large_binary()).to_pylist()]
+        self.sizes = np.array([len(words) for words in split], np.int64)
+        self.owner = np.repeat(np.arange(len(split)), self.sizes)
+        hashes = np.fromiter(map(xxh64_intdigest, chain.from_iterable(split)), np.uint64, len(self.owner))
+        #: Words that follow another one in their text.
+        self.later = np.flatnonzero(np.diff(self.owner) == 0) + 1
+        pairs = hashes[self.later - 1] * TURN ^ hashes[self.later]
+        pairs = (pairs ^ (pairs >> np.uint64(32))) * TURN
+        away, last = np.uint64(64 - KEY_BITS), np.uint64(1)
+        self.keys, self.place = np.unique(np.concatenate([hashes >> away | last, pairs >> away & ~last]), return_inverse=True)
+
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often all and wanted documents of the chunk hold each key."""
+        wanted = self.wanted[np.concatenate([self.owner, self.owner[self.later]])]
+        return tuple(np.bincount(places, minlength=len(self.keys)) for places in (self.place, self.place[wanted]))
+
+    def own(self) -> np.ndarray:
+        """For each word and pair, how often its own document holds it."""
+        owner = np.concatenate([self.owner, self.owner[self.later]])
+        _, place, n = np.unique(owner * len(self.keys) + self.place, return_inverse=True, return_counts=True)
+        return n[place]
+
+
+def _asked(ranges: int):
+    """Each chunk's keys and counts by range; keys as differences, which are small."""
+    bounds = np.array([(i << KEY_BITS) // ranges for i in range(1, ranges)], np.uint64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = Chunk(content.as_py())
+                n, wanted = found.counts()
+                edges = np.r_[0, np.searchsorted(found.keys, bounds), len(found.keys)]
+                used = np.flatnonzero(np.diff(edges))
+                cuts = [slice(edges[i], edges[i + 1]) for i in used]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(used.astype(np.int32)), pa.array(np.full(len(used), number, np.int64)),
+                     pa.array([_packed(np.diff(found.keys[cut], prepend=np.uint64(0))) for cut in cuts], pa.binary()),
+                     *(pa.array([_packed(values[cut]) for cut in cuts], pa.binary()) for values in (n, wanted))],
+                    ["range", "chunk", "keys", "n", "wanted"])
+
+    return ask
+
+
+def _answered(rows: pa.Table) -> pa.Table:
+    """For each chunk of a range, what all chunks together hold of the keys it asked for."""
+    keys = [np.cumsum(_unpacked(content), dtype=np.uint64) for content in rows["keys"].to_pylist()]
+    _, place = np.unique(np.concatenate(keys), return_inverse=True)
+    edges = np.cumsum([0, *map(len, keys)])
+    answers = []
+    for name in ("n", "wanted"):
+        counts = np.concatenate([_unpacked(content) for content in rows[name].to_pylist()])
+        total = np.bincount(place, counts).astype(np.int64)[place]
+        answers.append(pa.array([_packed(total[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.binary()))
+    return pa.table([rows["range"], rows["chunk"], *answers], ["range", "chunk", "n", "wanted"])
+
+
+def _share(n: np.ndarray, total: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """Probability of what was seen ``n`` times among ``total``, over that from a shorter context."""
+    return np.where(total > 0, OWN_SHARE * n / np.maximum(total, 1) + (1 - OWN_SHARE) * below, below)
+
+
+def _scored(words: int, wanted_words: int):
+    """Both models' losses of each document of a chunk, from the counts it was answered."""
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        found = Chunk(chunk["rows"][0].as_py())
+        probability = np.full(len(found.owner), 1 / max(words, 1))
+        losses = []
+        if len(found.owner):
+            answers, own = answers.sort_by("range"), found.own()
+            first, later = len(found.owner), found.later
+            for name, total in (("n", words), ("wanted", wanted_words)):
+                counted = np.ones(len(found.ids), bool) if name == "n" else found.wanted
+                mine = np.where(counted[np.concatenate([found.owner, found.owner[later]])], own, 0)
+                seen = np.concatenate([_unpacked(content) for content in answers[name].to_pylist()]).astype(np.int64)[found.place] - mine
+                others = (total - np.where(counted, found.sizes, 0))[found.owner]
+                # The wanted text's single words are backed by those of all texts, and these by one share for any word.
+                probability = _share(seen[:first], others, probability)
+                paired = probability.copy()
+                paired[later] = _share(seen[first:], seen[later - 1], probability[later])
+                losses.append(np.bincount(found.owner, -np.log2(paired), len(found.ids)) / np.maximum(found.sizes, 1))
+        background, target = losses or [np.zeros(len(found.ids))] * 2
+        return pa.table([found.ids, found.sizes, target, background, background - target],
+                        ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
+
+    return score
+
+
+def cross_entropy_difference(docs: DataFrame, wanted: Column, text: str = "text") -> DataFrame:
     """``(doc_id, n_tokens, target_loss, background_loss, score)``: losses in bits per word, and their difference.
 
-    The target model counts the texts of ``wanted``, the background model those of ``docs``. A higher score means
-    closer to the wanted text. Null and empty texts have no tokens and score 0. Repeated rows are each returned.
+    The background model counts all ``docs``, the target model those where ``wanted`` is true; a higher score means
+    closer to the wanted text. Words are parted by ASCII white space and lower-cased in ASCII. Null and empty texts
+    have no tokens and score 0. Every row comes back; of repeated rows, each is known from the others.
     """
-    docs, wanted = docs.select("doc_id", F.col(text).alias("_text")), wanted.select(F.col(text).alias("_text"))
-    losses = word_losses(docs, wanted)
-    total = losses.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    common = losses.where(F.col("n") * COMMON_PARTS >= total).drop("n").toArrow().sort_by("word")  # COMMON_PARTS rows at most
-    common = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in common.columns])
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, *tables = common.value
-        tables = np.array(tables).reshape(2, 2, -1)
-        for batch, texts in _texts(batches):
-            _, hashes, owner, ids = _words(texts)
-            place = np.searchsorted(known, hashes)
-            place[place == len(known)] = 0
-            is_common = known[place] == hashes if len(known) else np.zeros(len(hashes), bool)
-            own = owner[is_common]
-            sums = [np.bincount(own, tables[ids[own] & 1, model, place[is_common]], len(texts)) for model in (0, 1)]
-            rare, row = hashes[~is_common], owner[~is_common]
-            rows = np.concatenate([np.arange(len(texts)), row])
-            none = np.zeros(len(row))
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(rows)), pa.array(ids[rows]),
-                pa.array(np.concatenate([np.zeros(len(texts), np.int64), rare]), mask=np.arange(len(rows)) < len(texts)),
-                pa.array(np.concatenate([np.bincount(owner, minlength=len(texts)), none.astype(np.int64)])),
-                *(pa.array(np.concatenate([values, none])) for values in sums),
-            ], ["doc_id", "text_id", "word", "n_tokens", "target", "background"])
-
+    rows = docs.select("doc_id", F.coalesce(wanted, F.lit(False)).alias("wanted"), F.col(text).cast("binary").alias("text"))
+    packed = rows.mapInArrow(_chunks, "rows binary, words long, wanted_words long")
+    chunks = materialize(packed.select(F.monotonically_increasing_id().alias("chunk"), "*"), "text-chunks")
+    words, wanted_words = chunks.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("words", "wanted_words"))).first()
+    asked = chunks.select("chunk", "rows").mapInArrow(
+        _asked(max(1, ceil(words / RANGE_WORDS))), "range int, chunk long, keys binary, n binary, wanted binary")
+    answers = asked.groupBy("range").applyInArrow(_answered, "range int, chunk long, n binary, wanted binary")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = materialize(docs.mapInArrow(
-        look_up, f"doc_id {kind}, text_id long, word long, n_tokens long, target double, background double"), "text-losses")
-    half = F.col("text_id").bitwiseAND(1) == 0
-    rare = parts.where("word is not null").select("doc_id", "text_id", "word").join(losses, "word").select(
-        "doc_id", "text_id", F.lit(0).alias("copies"), F.lit(0).alias("n_tokens"),
-        *(F.when(half, F.col(f"{model}_0")).otherwise(F.col(f"{model}_1")).alias(model) for model in ("target", "background")))
-    whole = parts.where("word is null").select("doc_id", "text_id", F.lit(1).alias("copies"), "n_tokens", "target", "background")
-    summed = whole.unionAll(rare).groupBy("doc_id", "text_id").agg(
-        *(F.sum(name).alias(name) for name in ("copies", "n_tokens", "target", "background")))
-    mean = {f"{model}_loss": F.coalesce(F.try_divide(model, "n_tokens"), F.lit(0.0)) for model in ("target", "background")}
-    return summed.withColumns(mean).select(
-        "doc_id", (F.col("n_tokens") / F.col("copies")).cast("long").alias("n_tokens"), "target_loss", "background_loss",
-        (F.col("background_loss") - F.col("target_loss")).alias("score"),
-        F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).drop("_copy")
+    return chunks.select("chunk", "rows").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        _scored(words, wanted_words), f"doc_id {kind}, n_tokens long, target_loss double, background_loss double, score double")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents by how much more they resemble those labelled good than the corpus as a whole."""
-    docs = read_table(spark, data_dir, "documents")
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    return cross_entropy_difference(docs, docs.select("doc_id", "text").join(good, "doc_id", "left_semi"))
+    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("_good")).distinct()
+    return cross_entropy_difference(read_table(spark, data_dir, "documents").join(good, "doc_id", "left"), F.col("_good"))
