@@ -5,7 +5,7 @@ blocks, each with its own random unit vectors, and every pair of them is one
 direction. A vector is decoded to all directions whose cap holds it, from the
 blocks' scores alone. Vectors that share a cap, and a label, are compared
 exactly; a pair counts only in its first common cap, so pairs are never
-written out.
+written out. Equal vectors take part as one, with their number.
 """
 
 from __future__ import annotations
@@ -24,14 +24,28 @@ from termsift.sources.tables import read_table
 SEED = 23
 #: Vectors per direction that the code's size aims at, and the fewest unit vectors in a block.
 PER_DIRECTION, LEAST_CODE = 16, 48
-#: Caps that hold a random vector on average.
-CAPS = 16
+#: Caps that hold a random vector on average, and random vectors that this is measured on.
+CAPS, SAMPLE = 16, 100
 #: A vector is also in each cap whose score is this close to its best one, so that none is left without a cap.
 MARGIN = 0.09
 #: Vectors of a cap compared at a time; larger caps are split into tiles of two such parts.
 PART = 1024
 
 
+def _height(first: np.ndarray, second: np.ndarray) -> float:
+    """The score that a vector reaches in ``CAPS`` directions on average, by bisection over vectors' scores in both blocks.
+
+    Directions are counted, not listed: memory follows the size of a block, not the number of pairs.
+    """
+    second = np.sort(second, axis=1)
+    low, high = -1.0, 1.0
+    for _ in range(24):
+        middle = (low + high) / 2
+        held = sum(b.size * a.size - int(np.searchsorted(b, middle - a).sum()) for a, b in zip(first, second))
+        low, high = (middle, high) if held > CAPS * len(first) else (low, middle)
+    return low
+
+
 class CapCode:
     """The directions for vectors of one length."""
 
@@ -42,9 +56,8 @@ class CapCode:
         for width in (self.cut, dimensions - self.cut):
             block = rng.standard_normal((size, max(width, 1)))
             self.blocks.append(block / np.linalg.norm(block, axis=1, keepdims=True) / np.sqrt(2))
-        sample = rng.standard_normal((400, dimensions))
-        first, second = self._scores(sample / np.linalg.norm(sample, axis=1, keepdims=True))
-        self.height = float(np.quantile(first[:, :, None] + second[:, None, :], 1 - min(1, CAPS / size**2)))
+        sample = rng.standard_normal((SAMPLE, dimensions))
+        self.height = _height(*self._scores(sample / np.linalg.norm(sample, axis=1, keepdims=True)))
 
     def _scores(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         parts = units[:, :self.cut], units[:, self.cut:]
@@ -120,7 +133,7 @@ def _compare(least: float):
             if group.num_rows < 2:
                 continue
             cap, tile, other = (group[name][0].as_py() for name in ("cap", "tile", "other"))
-            ids = group["vec_id"].to_numpy()
+            ids, copies = group["vec_id"].to_numpy(), group["copies"].to_numpy()
             units = _units(_matrix(group["embedding"].combine_chunks()))
             near = (units @ units.T >= least) & (ids[:, None] != ids)
             if tile != other:  # each part alone has a tile of its own
@@ -134,7 +147,7 @@ def _compare(least: float):
             names, place = np.unique(numbers[numbers < cap], return_inverse=True)
             earlier = np.zeros((len(ids), len(names)), np.float32)
             earlier[row[numbers < cap], place] = 1
-            counts = (near & (earlier @ earlier.T == 0)).sum(axis=1)
+            counts = (near & (earlier @ earlier.T == 0)) @ copies
             label = np.arange(len(ids))
             while True:  # smallest row within reach
                 lower = np.minimum(label, np.where(near, label, len(ids)).min(axis=1))
@@ -156,15 +169,21 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.98, embedding: str
     Vectors link if their labels are equal and not null, their lengths are equal and their cosine is at least
     ``similarity``. A vector that is null, empty or zero, or that has a null or non-finite component, links with
     nothing; nor does a row without an id. The search is approximate: links it reports are exact, and it misses
-    a link only if the two vectors share no cap. Rows with the same id count as one vector.
+    a link only if the two vectors share no cap. Rows with the same id count as one vector; if they differ, one of
+    them stands for the id, the same in each run.
     """
     plain = vectors.select("vec_id", "label", F.col(embedding).alias("embedding"))
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     sound = plain.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (F.size("embedding") > 0)
                         & ~odd & F.exists("embedding", lambda x: x != 0))
-    size = max(LEAST_CODE, round((sound.count() / PER_DIRECTION) ** 0.5))
-    decoded = materialize(sound.select(
-        "vec_id", F.xxhash64("label").alias("_label"), F.size("embedding").alias("_length"), "embedding",
+    equal = ["_first", "_second"]  # two hashes of label and vector: 128 bits tell vectors apart
+    keyed = sound.withColumns({"_first": F.xxhash64("label", "embedding"), "_second": F.xxhash64(F.lit("second"), "label", "embedding")})
+    ids = materialize(keyed.groupBy("vec_id").agg(F.min(F.struct(*equal)).alias("_key")).select("vec_id", "_key.*"), "vector-ids")
+    kinds = materialize(ids.groupBy(*equal).agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "vector-kinds")
+    size = max(LEAST_CODE, round((kinds.count() / PER_DIRECTION) ** 0.5))
+    different = keyed.join(kinds, ["vec_id", *equal]).dropDuplicates(["vec_id", *equal])
+    decoded = materialize(different.select(
+        "vec_id", "copies", F.xxhash64("label").alias("_label"), F.size("embedding").alias("_length"), "embedding",
         _caps_of(size)(F.col("embedding")).alias("caps")), "caps")
 
     members = decoded.select("vec_id", "_label", "_length", F.explode("caps").alias("cap"))
@@ -174,8 +193,8 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.98, embedding: str
     placed = members.join(large, key, "left").withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int")).withColumn(
         "_with", F.explode(F.sequence(F.lit(0), parts - 1)))
     tiles = placed.select("vec_id", *key, F.least("part", "_with").alias("tile"), F.greatest("part", "_with").alias("other"), "part")
-    rows = tiles.join(decoded.select("vec_id", "embedding", "caps").dropDuplicates(["vec_id"]), "vec_id").select(
-        *key, "tile", "other", F.lit(0).alias("_end"), "part", "vec_id", "embedding", "caps")
+    rows = tiles.join(decoded.select("vec_id", "copies", "embedding", "caps"), "vec_id").select(
+        *key, "tile", "other", F.lit(0).alias("_end"), "part", "vec_id", "copies", "embedding", "caps")
     order = [*key, "tile", "other"]
     compared = rows.repartition(*order).sortWithinPartitions(*order).mapInArrow(
         _compare(similarity), "vec_id long, links long, centre long")
@@ -183,8 +202,12 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.98, embedding: str
 
     links = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     groups = connected_components(found, "vec_id", "centre").withColumnRenamed("node", "vec_id")
-    return plain.select("vec_id").join(links, "vec_id", "left").join(groups, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"),
+    # Stored, so that Spark can split the join of a vector with very many copies.
+    judged = materialize(kinds.join(links, "vec_id", "left").join(groups, "vec_id", "left").select(
+        *equal, (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "vec_id").alias("component_id")), "vector-groups")
+    return plain.select("vec_id").join(ids.join(judged, equal).drop(*equal), "vec_id", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
     ).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 

@@ -60,3 +60,27 @@ def test_recall_near_the_limit(spark):
     frame = spark.createDataFrame(rows, "vec_id long, label int, embedding array<float>")
     found = vectors.near_duplicates(frame).where("n_links > 0").count()
     assert found >= 0.99 * len(rows)
+
+
+def test_equal_vectors_and_shared_ids(spark):
+    rng = np.random.default_rng(3)
+    near = rng.standard_normal(24)
+    rows = [(i, 1, near.tolist()) for i in range(10, 30_010)]  # one vector in nearly all rows
+    rows += [(1, 1, (near + 0.01).tolist()), (2, 1, (-near).tolist()), (3, 2, near.tolist()), (2, 1, (-near).tolist())]
+    frame = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    got = {(r.vec_id, r.n_links, r.component_id, r.kept) for r in vectors.near_duplicates(frame).collect()}
+    assert got == {(1, 30_000, 1, True), (2, 0, 2, True), (3, 0, 3, True)} | {(i, 30_000, 1, False) for i in range(10, 30_010)}
+
+    # Rows that share an id but not their vector: one of them counts, whichever way the rows come.
+    rows = [(5, 1, near.tolist()), (5, 1, (-near).tolist()), (6, 1, near.tolist()), (7, 1, (-near).tolist())]
+    results = [sorted(map(tuple, vectors.near_duplicates(spark.createDataFrame(r, frame.schema)).collect())) for r in (rows, rows[::-1])]
+    assert results[0] == results[1] and sorted(row[1] for row in results[0]) == [0, 1, 1, 1]
+
+
+def test_cap_height_needs_no_table_of_all_directions():
+    code = vectors.CapCode(64, 3000)  # nine million directions
+    units = np.random.default_rng(5).standard_normal((200, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    scores = zip(*code._scores(units))
+    held = np.mean([np.count_nonzero(a[:, None] + b >= code.height) for a, b in scores])
+    assert vectors.CAPS / 2 < held < vectors.CAPS * 2
