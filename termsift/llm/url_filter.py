@@ -123,7 +123,8 @@ def _keys(host: F.Column, path: F.Column, lengths: list[int]) -> F.Column:
 
 
 def _hashes(key: F.Column) -> tuple[F.Column, F.Column]:
-    return F.xxhash64(key), F.xxhash64(key, F.lit("second"))
+    """Two hashes of a key. Each column's hash starts from that of the columns before, so what makes them differ comes first."""
+    return F.xxhash64(key), F.xxhash64(F.lit("second"), key)
 
 
 def parts_of(url: F.Column) -> tuple[F.Column, F.Column]:

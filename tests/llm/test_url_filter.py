@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from termsift.llm import url_filter
 
 
@@ -39,3 +41,17 @@ def test_many_rules(spark):
     path = lambda: "/" + "".join(rng.choice("xy/") for _ in range(rng.randint(0, 4)))
     rules = list({(h, p): (h, p, rng.choice(["allow", "block"])) for h, p in ((host(), path()) for _ in range(300))}.values())
     check(spark, [f"http://{host()}{path()}" for _ in range(3000)], rules)
+
+
+def test_keys_with_one_equal_hash_differ_in_the_other(spark):
+    """Two made-up keys of 16 bytes whose XXH64 with Spark's seed is equal: the second half undoes what the first changed."""
+    whole, one, two, four, five = (1 << 64) - 1, 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+    turn = lambda x, n: (x << n | x >> (64 - n)) & whole
+    mix = lambda x: turn(x * two & whole, 31) * one & whole
+    unmix = lambda x: turn(x * pow(one, -1, 1 << 64) & whole, 33) * pow(two, -1, 1 << 64) & whole
+    after = lambda x: (turn((42 + five + 16) & whole ^ mix(x), 27) * one + four) & whole
+    keys = [(1, 2), (3, unmix(after(1) ^ after(3) ^ mix(2)))]
+    rows = [(b"".join(half.to_bytes(8, "little") for half in key),) for key in keys]
+    first, second = url_filter._hashes(F.col("key"))
+    (a, b), (c, d) = spark.createDataFrame(rows, "key binary").select(first, second).collect()
+    assert a == c and b != d
