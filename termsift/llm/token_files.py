@@ -1,7 +1,7 @@
 """Token files: documents as lists of token ids in Parquet, ordered by document id.
 
-Each row is one document: ``doc_id``, ``offset`` (ids before it in its file),
-``n_tokens`` and ``ids``. Ids are
+Each row is one document: ``doc_id``, ``part`` (the range of document ids it
+is in), ``offset`` (ids before it in its part), ``n_tokens`` and ``ids``. Ids are
 dictionary-encoded (a page holds them in as many bits as its dictionary
 needs), document ids and lengths are delta-encoded, row groups are small and
 pages carry an index. A reader that asks for some documents skips other row
@@ -145,15 +145,17 @@ def encoder(tokenizer_json: str, end_id: int = END_ID):
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = END_ID, text: str = "text") -> None:
-    """Write all documents to ``path`` in ascending ``doc_id`` order (nulls first, ties in any order).
+    """Write all documents to ``path`` in ascending ``doc_id`` order (nulls first, ties in the order of a hash of the text).
 
-    Files follow each other in name order, each sorted.
+    Parts are numbered in that order. Each is sorted, and may be several files if the session limits their rows.
     """
     spark = docs.sparkSession
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = docs.select("doc_id", F.col(text).alias("_text")).repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
-    tokens = ordered.select("doc_id", encoder(tokenizer_json, end_id)(F.col("_text")).alias("t"))
-    tokens.select("doc_id", "t.offset", F.size("t.ids").alias("n_tokens"), "t.ids").write.options(**FILE_OPTIONS).parquet(path)
+    order = ["doc_id", "_tie"]  # many rows without an id are spread over several parts
+    rows = docs.select("doc_id", F.col(text).alias("_text"), F.xxhash64(text).alias("_tie"))
+    ordered = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    tokens = ordered.select("doc_id", F.spark_partition_id().alias("part"), encoder(tokenizer_json, end_id)(F.col("_text")).alias("t"))
+    tokens.select("doc_id", "part", "t.offset", F.size("t.ids").alias("n_tokens"), "t.ids").write.options(**FILE_OPTIONS).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, where: F.Column | None = None) -> DataFrame:
@@ -162,14 +164,14 @@ def read_token_files(spark: SparkSession, path: str, where: F.Column | None = No
     ``where`` is a filter on ``doc_id``: row groups and pages without a match are not read. Every document's
     length is, since starts depend on them, but ids only of the documents and columns asked for.
     """
-    rows = spark.read.parquet(path).withColumn("_file", F.col("_metadata.file_name"))
-    sums = rows.groupBy("_file").agg(F.sum("n_tokens").alias("_sum"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = sums.select("_file", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_base"))
+    rows = spark.read.parquet(path)
+    sums = rows.groupBy("part").agg(F.sum("n_tokens").alias("_sum"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = sums.select("part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_base"))
     if where is not None:
         rows = rows.where(where)
-    # One row per file, of which the driver lists all anyway.
-    return rows.join(F.broadcast(files), "_file").select(
+    # One row per part; there are no more of them than files, of which the driver lists all anyway.
+    return rows.join(F.broadcast(parts), "part").select(
         "doc_id", (F.col("_base") + F.col("offset")).alias("start"), F.col("n_tokens").cast("long").alias("n_tokens"), "ids")
 
 

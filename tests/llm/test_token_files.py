@@ -53,3 +53,18 @@ def test_files_hold_the_tokenizers_ids(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_files.store_tokens(spark, docs).collect() == []
+
+
+def test_starts_with_small_files_and_missing_ids(spark):
+    rows = [(i // 2, f"word {i} " * (i % 5)) for i in range(40)] + [(None, f"no id {i}") for i in range(200)]
+    path = new_work_dir(spark, "token-test")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 3)
+    try:
+        token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), path, DEFINITION)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    got = sorted(token_files.read_token_files(spark, path).collect(), key=lambda r: r.start)
+    assert [r.start for r in got] == np.cumsum([0, *(r.n_tokens for r in got)])[:-1].tolist()
+    assert [r.doc_id for r in got] == [None] * 200 + sorted(i for i, _ in rows if i is not None)
+    parts = spark.read.parquet(path).where("doc_id is null").select("part").distinct().count()
+    assert parts > 1  # rows without an id do not all lie in one part
