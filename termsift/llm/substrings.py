@@ -24,9 +24,8 @@ from xxhash import xxh3_64_intdigest
 from termsift.session import materialize
 from termsift.sources.tables import read_table
 
-#: An odd base: its powers have inverses modulo 2**64.
-BASE = 0x9E3779B97F4A7C15
-UNBASE = pow(BASE, -1, 1 << 64)
+#: Odd bases, whose powers have inverses modulo 2**64. Full windows are told apart by a hash of each.
+BASE, OTHER_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 BATCH_ROWS = 500
 #: Stands for a missing document id while comparing; smaller than any other.
 NO_ID = -(1 << 63)
@@ -45,12 +44,12 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
+def window_hashes(words: np.ndarray, length: int, base: int = BASE) -> np.ndarray:
     """A 64-bit hash of each ``length`` consecutive word hashes, from differences of one running sum."""
     if len(words) < length:
         return np.empty(0, np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(BASE, len(words)))])
-    return _mixed((sums[length:] - sums[:-length]) * _powers(UNBASE, len(words) - length + 1))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(base, len(words)))])
+    return _mixed((sums[length:] - sums[:-length]) * _powers(pow(base, -1, 1 << 64), len(words) - length + 1))
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -103,11 +102,11 @@ def _outline(window: int):
 
 
 def _candidates(window: int):
-    """Full windows worth comparing: ``(hash, first word)`` where the mark is among those asked for."""
+    """Full windows worth comparing: ``(two hashes, first word)`` where the mark is among those asked for."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, BATCH_ROWS) for b in batches for i in range(0, b.num_rows, BATCH_ROWS)):
-            docs, hashes, starts, tests, shows = [], [], [], [], []
+            docs, hashes, others, starts, tests, shows = [], [], [], [], [], []
             asked = [batch.column(i).to_pylist() for i in (2, 3)]
             for doc, text, test, show in zip(batch.column(0).to_pylist(), _texts(batch.column(1)), *asked):
                 words = word_hashes(text)
@@ -116,14 +115,15 @@ def _candidates(window: int):
                 at = np.flatnonzero(sides[0] | sides[1])
                 docs.append(np.full(len(at), doc, np.int64))
                 hashes.append(window_hashes(words, window)[at])
+                others.append(window_hashes(words, window, OTHER_BASE)[at])
                 starts.append(at)
                 tests.append(sides[0][at])
                 shows.append(sides[1][at])
-            columns = [np.concatenate(x) for x in (docs, hashes, starts, tests, shows)]
+            columns = [np.concatenate(x) for x in (docs, hashes, others, starts, tests, shows)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0]), pa.array(columns[1].astype(np.uint64).view(np.int64)),
-                 pa.array(columns[2].astype(np.int32)), pa.array(columns[3]), pa.array(columns[4])],
-                ["doc_id", "window", "start", "test", "show"])
+                [pa.array(columns[0]), *(pa.array(column.astype(np.uint64).view(np.int64)) for column in columns[1:3]),
+                 pa.array(columns[3].astype(np.int32)), pa.array(columns[4]), pa.array(columns[5])],
+                ["doc_id", "window", "other", "start", "test", "show"])
 
     return windows
 
@@ -156,20 +156,23 @@ def repeated_passages(docs: DataFrame, window: int = 50, text: str = "text") ->
     outlines = materialize(texts.select("doc_id", _outline(window)(F.col("_text")).alias("o")).select("doc_id", "o.*"), "outlines")
     outlines = outlines.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
     full = outlines.where(F.col("n_words") >= window)
-    firsts = full.groupBy("whole").agg(F.min("doc_id").alias("_first"))
-    marked = full.join(firsts, "whole").withColumn("_copy", F.col("_first") < F.col("doc_id"))
+    # What many rows are joined to is stored first: Spark then splits a text, mark or window that very many documents hold.
+    firsts = materialize(full.groupBy("whole").agg(
+        F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where("_first < _last").drop("_last"), "first-copies")
+    marked = full.join(firsts, "whole", "left").withColumn("_copy", F.coalesce(F.col("_first") < F.col("doc_id"), F.lit(False)))
 
     marks = marked.where(~F.col("_copy")).select("doc_id", F.explode("marks").alias("mark"))
-    shared = marks.groupBy("mark").agg(F.min("doc_id").alias("_low"), F.max("doc_id").alias("_high")).where("_low < _high")
+    shared = materialize(
+        marks.groupBy("mark").agg(F.min("doc_id").alias("_low"), F.max("doc_id").alias("_high")).where("_low < _high"), "shared-marks")
     asked = marks.join(shared, "mark").groupBy("doc_id").agg(
         F.collect_set(F.when(F.col("doc_id") > F.col("_low"), F.col("mark"))).alias("_test"),
         F.collect_set(F.when(F.col("doc_id") < F.col("_high"), F.col("mark"))).alias("_show"))
     windows = materialize(
         texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID))).join(asked, "doc_id")
         .select("doc_id", "_text", "_test", "_show")
-        .mapInArrow(_candidates(window), "doc_id long, window long, start int, test boolean, show boolean"), "windows")
-    shown = windows.where("show").groupBy("window").agg(F.min("doc_id").alias("_first"))
-    starts = windows.where("test").join(shown, "window").where(F.col("_first") < F.col("doc_id")).groupBy("doc_id").agg(
+        .mapInArrow(_candidates(window), "doc_id long, window long, other long, start int, test boolean, show boolean"), "windows")
+    shown = materialize(windows.where("show").groupBy("window", "other").agg(F.min("doc_id").alias("_first")), "first-windows")
+    starts = windows.where("test").join(shown, ["window", "other"]).where(F.col("_first") < F.col("doc_id")).groupBy("doc_id").agg(
         F.collect_set("start").alias("starts"))
 
     whole = F.array(F.struct(F.lit(0).alias("first"), F.col("n_words").cast("int").alias("after")))

@@ -46,3 +46,19 @@ def test_rows_without_a_clear_id(spark):
     got = substrings.without_passages(docs, substrings.repeated_passages(docs)).collect()
     assert sorted((row.doc_id or 0, row.n_removed) for row in got) == [(0, 0), (5, 0), (5, 0), (6, 60), (6, 60), (7, 0), (8, 0), (8, 0)]
     assert substrings.repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_one_passage_in_most_documents(spark):
+    passage = " ".join(f"p{i}" for i in range(70))
+    rows = [(i, f"a{i} b{i} {passage} c{i}" if i % 4 else f"a{i} b{i}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = substrings.without_passages(docs, substrings.repeated_passages(docs)).collect()
+    assert len(got) == len(rows)
+    assert all(row.n_removed == (70 if row.doc_id % 4 and row.doc_id > 1 else 0) for row in got)
+
+
+def test_both_hashes_of_a_window_ignore_its_place():
+    words = substrings.word_hashes(b"a b c d e a b c d e")
+    one, other = (substrings.window_hashes(words, 5, base) for base in (substrings.BASE, substrings.OTHER_BASE))
+    assert one[0] == one[5] and other[0] == other[5]
+    assert len(set(one.tolist()) | set(other.tolist())) == 10
