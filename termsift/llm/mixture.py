@@ -150,10 +150,14 @@ def mixed_words(docs: DataFrame, text: str = "text", block: int = BLOCK_WORDS, s
     Sources are weighted in the order of their names, null last. A null text has no words. Reruns agree.
     """
     placed, sources = _laid_out(docs.select("doc_id", "source", F.col(text).alias("_text")), "_text", seed, block)
-    used = draws(docs.sparkSession, sources, seed=seed).groupBy("_source", "_block").agg(F.count(F.lit(1)).alias("_times"))
+    # Spark takes the draws for a tiny table, since they start from a range of shards, but they grow with the corpus:
+    # the hint keeps them from being broadcast.
+    used = draws(docs.sparkSession, sources, seed=seed).groupBy("_source", "_block").agg(F.count(F.lit(1)).alias("_times")).hint("merge")
     last = F.col("_first") + F.col("_size") - 1
-    covered = F.when(F.col("_size") > 0, F.sequence(F.floor(F.col("_first") / block), F.floor(last / block)))
-    pieces = placed.drop("_text", "source").withColumn("_block", F.explode_outer(covered))
+    # Documents without words get blocks that are never drawn, a different one each, so that they don't meet in one task.
+    covered = F.when(F.col("_size") > 0, F.sequence(F.floor(F.col("_first") / block), F.floor(last / block))).otherwise(
+        F.array(-F.col("_row").cast("long")))
+    pieces = placed.drop("_text", "source").withColumn("_block", F.explode(covered))
     words = F.least(last + 1, (F.col("_block") + 1) * block) - F.greatest(F.col("_first"), F.col("_block") * block)
     taken = pieces.join(used, ["_source", "_block"], "left").groupBy("_source", "_bucket", "_row").agg(
         *(F.first(c).alias(c) for c in ("doc_id", "_size", "source_size", "target")),

@@ -70,3 +70,11 @@ def test_shards_share_out_all_slots(spark):
     assert sorted(row.slot for row in rows) == list(range(len(rows)))
     assert {times[1, 0], times[2, 0], times[2, 1]} == {2} and times[4, 0] + times[5, 0] == 1
     assert {times[0, i] for i in range(63)} == {1, 2} and sum(times[0, i] for i in range(63)) in (77, 78)
+
+
+def test_draws_are_not_broadcast(spark):
+    docs, _ = documents(spark)
+    for mix in (mixture.mixed_words(docs),):
+        plan = mix._jdf.queryExecution().optimizedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join" in line and "_block" in line]
+        assert len(joins) == 1 and "strategy=merge" in joins[0]
