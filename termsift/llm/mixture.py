@@ -193,7 +193,8 @@ def mixed_blocks(docs: DataFrame, text: str = "text", block: int = BLOCK_WORDS,
     blocks = pieces.withColumn("_block", F.floor(F.col("_first") / block) + F.col("_n")).groupBy("_source", "_block").agg(
         F.array_join(F.array_sort(F.collect_list(F.struct("_first", "_piece")))["_piece"], "\n\n").alias("text"),
         F.when(F.min("lang") == F.max("lang"), F.min("lang")).alias("lang"), F.first("source").alias("source"))
-    return draws(docs.sparkSession, sources, seed=seed).join(blocks, ["_source", "_block"]).select("slot", "text", "lang", "source")
+    drawn = draws(docs.sparkSession, sources, seed=seed).hint("merge")  # not tiny either, see mixed_words
+    return drawn.join(blocks, ["_source", "_block"]).select("slot", "text", "lang", "source")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def test_shards_share_out_all_slots(spark):
 
 def test_draws_are_not_broadcast(spark):
     docs, _ = documents(spark)
-    for mix in (mixture.mixed_words(docs),):
+    for mix in (mixture.mixed_words(docs), mixture.mixed_blocks(docs)):
         plan = mix._jdf.queryExecution().optimizedPlan().toString()
         joins = [line for line in plan.splitlines() if "Join" in line and "_block" in line]
         assert len(joins) == 1 and "strategy=merge" in joins[0]
