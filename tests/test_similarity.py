@@ -7,9 +7,10 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from termsift.operators.components import connected_components
-from termsift.operators.similarity import near_duplicate_groups, similar_set_pairs
+from termsift.operators.similarity import may_be_similar, near_duplicate_groups, similar_set_pairs, sketch
 from termsift.plans import similarity
 from termsift.plans.corpus import review_corpus
 from tests.fixtures import write_reviews
@@ -86,6 +87,21 @@ def test_pairs_of_all_lengths(spark, threshold):
     assert {tuple(row) for row in found.collect()} == want and len(want) > 100
 
 
+def test_sketches_rule_out_unrelated_sets_only(spark):
+    # Made-up sets of common words: each has a near copy, all others are unrelated.
+    rng = random.Random(3)
+    words = [f"w{i:03}" for i in range(150)]
+    sets = []
+    for size in range(8, 60):
+        first = rng.sample(words, size)
+        sets += [set(first), {*first[size // 10:], *rng.sample(words, size // 10)}]
+    frame = spark.createDataFrame([(i, sorted(s), len(s)) for i, s in enumerate(sets)], "id long, terms array<string>, size int")
+    a, b = (frame.select(F.col("id").alias(s), F.col("size").alias(f"size_{s}"), sketch("terms").alias(f"sketch_{s}")) for s in "ab")
+    kept = {(r.a, r.b) for r in a.crossJoin(b).where("a < b").where(may_be_similar(Fraction(4, 5))).collect()}
+    similar = {(i, j) for i, j in itertools.combinations(range(len(sets)), 2) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    assert len(similar) > 20 and similar <= kept and len(kept) < 2 * len(sets)
+
+
 def test_components_follow_chains(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (10, 11), (4, 3)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
