@@ -76,11 +76,11 @@ def store_category_model(spark: SparkSession, data_dir: str, out: str, k: int =
     """Fit the category of all reviews on their dictionary terms; the stored model maps tokens to category names."""
     corpus = review_corpus(spark, data_dir)
     vocab, weights = vocabulary_weights(corpus.df(), corpus.dictionary(CELLS_TEXTBOOK, k), corpus.n)
-    known = corpus.docs.where("category is not null")
-    labels = StringIndexer(inputCol="category", outputCol="label", stringOrderType="frequencyDesc").fit(known)
     features = tfidf_stages(vocab, weights)
-    fit = LogisticRegression(maxIter=60, regParam=0.001, family="multinomial")
-    model = fit.fit(PipelineModel(features).transform(labels.transform(known)))
+    weighted = PipelineModel(features).transform(corpus.docs.where("category is not null"))
+    known = materialize(weighted.select("category", "features"), "category-features")
+    labels = StringIndexer(inputCol="category", outputCol="label", stringOrderType="frequencyDesc").fit(known)
+    model = LogisticRegression(maxIter=60, regParam=0.001, family="multinomial").fit(labels.transform(known))
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
     PipelineModel([*features, model, names]).write().save(out)
 

@@ -67,3 +67,17 @@ def test_stored_model_labels_the_feed(spark, folder):
     accuracy = sum(r.category == r.predicted for r in known) / len(known)
     assert accuracy >= 0.6 and accuracy > sum(r.category == shares[0].category for r in known) / len(known)
     assert {r.predicted for r in rows} <= {r.category for r in shares} and len(known) < len(rows)
+
+
+def test_the_category_model_is_fitted_on_stored_features(spark, small_dir, monkeypatch):
+    class Fitted(Exception):
+        pass
+
+    def fit(self, rows, params=None):
+        raise Fitted(rows.inputFiles())
+
+    monkeypatch.setattr(models.LogisticRegression, "fit", fit)
+    with pytest.raises(Fitted) as fitted:
+        models.categorize_feed_reviews(spark, small_dir)
+    files = fitted.value.args[0]
+    assert files and not any("reviews.parquet" in file for file in files)
