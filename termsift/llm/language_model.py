@@ -51,7 +51,7 @@ def _unpacked(content: bytes) -> np.ndarray:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ``(doc_id, wanted, text)`` packed together, with the number of their words and wanted words."""
+    """Rows ``(doc_id, wanted, text)`` packed together, with their ids and word counts, and the places of the wanted ones."""
     for batch in batches:
         sizes = np.array([size or 0 for size in pc.binary_length(batch.column(2)).to_pylist()], np.int64)
         parts = np.cumsum(sizes) // CHUNK_BYTES
@@ -60,22 +60,37 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if start == after:
                 continue
             rows = batch.slice(start, after - start)
+            ids, texts = rows.column(0), rows.select([0, 2])
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as stream:
-                stream.write_batch(rows)
+            with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as stream:
+                stream.write_batch(texts)
             words = np.array([len((text or b"").split()) for text in rows.column(2).cast(pa.large_binary()).to_pylist()], np.int64)
-            wanted = int(words[rows.column(1).to_numpy(zero_copy_only=False)].sum())
+            wanted = np.flatnonzero(rows.column(1).to_numpy(zero_copy_only=False)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([sink.getvalue().to_pybytes()]), pa.array([int(words.sum())]), pa.array([wanted])], ["rows", "words", "wanted_words"])
+                [pa.array([sink.getvalue().to_pybytes()]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+                 pa.array([words]), pa.array([wanted]), pa.array([int(words[wanted].sum())])],
+                ["rows", "ids", "words", "wanted", "wanted_words"])
+
+
+def _places(chunks: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(chunk, wanted, wanted_words)``: where each chunk holds documents of ``ids``, and their number of words.
+
+    Only ids are shuffled, and a few bits a document are stored, so the texts stay where they are.
+    """
+    members = chunks.select("chunk", F.posexplode(F.arrays_zip("ids", "words")).alias("place", "_doc")).select(
+        "chunk", "place", F.col("_doc.ids").alias("doc_id"), F.col("_doc.words").alias("words"))
+    found = members.join(ids, "doc_id", "left_semi").groupBy("chunk")
+    return materialize(found.agg(F.collect_list("place").alias("wanted"), F.sum("words").alias("wanted_words")), "wanted-places")
 
 
 class Chunk:
     """The words of some documents: ``keys``, the sorted hashes of words and pairs, and where each word finds its own."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes, wanted: list[int] | None):
         rows = pa.ipc.open_stream(content).read_all().combine_chunks()
-        self.ids, self.wanted = rows.column(0).combine_chunks(), rows.column(1).to_numpy()
-        split = [(text or b"").lower().split() for text in rows.column(2).cast(pa.large_binary()).to_pylist()]
+        self.ids, self.wanted = rows.column(0).combine_chunks(), np.zeros(len(rows), bool)
+        self.wanted[wanted or []] = True
+        split = [(text or b"").lower().split() for text in rows.column(1).cast(pa.large_binary()).to_pylist()]
         self.sizes = np.array([len(words) for words in split], np.int64)
         self.owner = np.repeat(np.arange(len(split)), self.sizes)
         hashes = np.fromiter(map(xxh64_intdigest, chain.from_iterable(split)), np.uint64, len(self.owner))
@@ -104,8 +119,8 @@ def _asked(ranges: int):
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = Chunk(content.as_py())
+            for number, content, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                found = Chunk(content.as_py(), places.as_py())
                 n, wanted = found.counts()
                 edges = np.r_[0, np.searchsorted(found.keys, bounds), len(found.keys)]
                 used = np.flatnonzero(np.diff(edges))
@@ -141,7 +156,7 @@ def _scored(words: int, wanted_words: int):
     """Both models' losses of each document of a chunk, from the counts it was answered."""
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        found = Chunk(chunk["rows"][0].as_py())
+        found = Chunk(chunk["rows"][0].as_py(), chunk["wanted"][0].as_py())
         probability = np.full(len(found.owner), 1 / max(words, 1))
         losses = []
         if len(found.owner):
@@ -164,26 +179,33 @@ def _scored(words: int, wanted_words: int):
     return score
 
 
-def cross_entropy_difference(docs: DataFrame, wanted: Column, text: str = "text") -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, wanted: Column | DataFrame, text: str = "text") -> DataFrame:
     """``(doc_id, n_tokens, target_loss, background_loss, score)``: losses in bits per word, and their difference.
 
-    The background model counts all ``docs``, the target model those where ``wanted`` is true; a higher score means
-    closer to the wanted text. Words are parted by ASCII white space and lower-cased in ASCII. Null and empty texts
-    have no tokens and score 0. Every row comes back; of repeated rows, each is known from the others.
+    The background model counts all ``docs``, the target model those where ``wanted`` is true, or whose ``doc_id``
+    it lists if it is a table; a higher score means closer to the wanted text. Words are parted by ASCII white space
+    and lower-cased in ASCII. Null and empty texts have no tokens and score 0. Every row comes back; of repeated
+    rows, each is known from the others.
     """
-    rows = docs.select("doc_id", F.coalesce(wanted, F.lit(False)).alias("wanted"), F.col(text).cast("binary").alias("text"))
-    packed = rows.mapInArrow(_chunks, "rows binary, words long, wanted_words long")
+    kind, listed = docs.schema["doc_id"].dataType.simpleString(), isinstance(wanted, DataFrame)
+    flag = F.lit(False) if listed else F.coalesce(wanted, F.lit(False))
+    rows = docs.select("doc_id", flag.alias("wanted"), F.col(text).cast("binary").alias("text"))
+    packed = rows.mapInArrow(_chunks, f"rows binary, ids array<{kind}>, words array<long>, wanted array<int>, wanted_words long")
     chunks = materialize(packed.select(F.monotonically_increasing_id().alias("chunk"), "*"), "text-chunks")
-    words, wanted_words = chunks.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("words", "wanted_words"))).first()
-    asked = chunks.select("chunk", "rows").mapInArrow(
+    places = _places(chunks, wanted.select("doc_id")) if listed else chunks
+    words = chunks.select(F.explode("words").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    wanted_words = places.agg(F.coalesce(F.sum("wanted_words"), F.lit(0))).first()[0]
+    if listed:
+        chunks = chunks.drop("wanted").join(places, "chunk", "left")
+    chunks = chunks.select("chunk", "rows", "wanted")
+    asked = chunks.mapInArrow(
         _asked(max(1, ceil(words / RANGE_WORDS))), "range int, chunk long, keys binary, n binary, wanted binary")
     answers = asked.groupBy("range").applyInArrow(_answered, "range int, chunk long, n binary, wanted binary")
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return chunks.select("chunk", "rows").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         _scored(words, wanted_words), f"doc_id {kind}, n_tokens long, target_loss double, background_loss double, score double")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents by how much more they resemble those labelled good than the corpus as a whole."""
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("_good")).distinct()
-    return cross_entropy_difference(read_table(spark, data_dir, "documents").join(good, "doc_id", "left"), F.col("_good"))
+    good = read_table(spark, data_dir, "labels").where("quality = 1")
+    return cross_entropy_difference(read_table(spark, data_dir, "documents"), good)

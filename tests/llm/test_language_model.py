@@ -51,6 +51,15 @@ def test_matches_a_plain_model(spark, monkeypatch, chunk, words):
     assert lm.cross_entropy_difference(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_wanted_documents_as_a_table(spark, monkeypatch):
+    monkeypatch.setattr(lm, "CHUNK_BYTES", 40)
+    rows = [(i % 30, f"word{i % 7} word{i % 5} word{i % 3}") for i in range(40)] + [(None, "word1 word2"), (31, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ids = spark.createDataFrame([(i,) for i in (3, 3, 8, 12, 31, 99, None)], "doc_id long")
+    found, expected = (sorted(map(str, lm.cross_entropy_difference(docs, wanted).collect())) for wanted in (ids, F.col("doc_id").isin(3, 8, 12, 31)))
+    assert found == expected and len(found) == len(rows)
+
+
 def test_good_documents_score_higher(spark, medium_dir):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
