@@ -28,6 +28,8 @@ BLOCK_WORDS = 128
 SHARD_BLOCKS = 8192
 #: Documents of one source that are numbered in one task.
 BUCKET_DOCS = 5000
+#: Documents whose pieces a worker holds at a time.
+CUT_DOCS = 256
 SEED = 17
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -172,12 +174,14 @@ def _cut(block: int):
     @F.arrow_udf("array<string>")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, firsts in batches:
-            rows = []
-            for text, first in zip(texts.to_pylist(), firsts.to_pylist()):
-                starts = [m.start() for m in words.finditer(text or "")]
-                edges = [0, *starts[block - first % block::block], len(text or "")]
-                rows.append([text[a:b] for a, b in zip(edges, edges[1:])] if starts else [])
-            yield pa.array(rows, pa.list_(pa.string()))
+            for start in range(0, len(texts), CUT_DOCS):
+                rows = []
+                for text, first in zip(texts.slice(start, CUT_DOCS), firsts.slice(start, CUT_DOCS).to_pylist()):
+                    text = text.as_py() or ""
+                    starts = [m.start() for m in words.finditer(text)]
+                    edges = [0, *starts[block - first % block::block], len(text)]
+                    rows.append([text[a:b] for a, b in zip(edges, edges[1:])] if starts else [])
+                yield pa.array(rows, pa.list_(pa.string()))
 
     return cut
 

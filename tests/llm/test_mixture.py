@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from termsift.llm import mixture
@@ -53,6 +54,14 @@ def test_blocks_hold_the_words_taken(spark):
     assert len({row.slot for row in blocks}) == len(blocks) and max(len(row.text.split()) for row in blocks) == 16
 
 
+def test_texts_are_cut_a_few_at_a_time(spark):
+    texts = pa.array([None if i % 9 == 0 else f" a{i} b c d e" for i in range(1000)])
+    parts = list(mixture._cut(2).func(iter([(texts, pa.array([1] * 1000))])))
+    assert max(map(len, parts)) <= mixture.CUT_DOCS
+    expected = [[] if i % 9 == 0 else [f" a{i} ", "b c ", "d e"] for i in range(1000)]
+    assert [row for part in parts for row in part.to_pylist()] == expected
+
+
 def test_small_sources_reach_their_targets(spark):
     rows = [(0, "w " * 30_000, "large")]
     rows += [(i, "w " * (130 if i % 4 == 0 else 20), f"site{i}") for i in range(1, 81)]
